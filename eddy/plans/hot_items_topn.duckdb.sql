@@ -1,7 +1,7 @@
 -- Top three items per sliding one-hour window (slide five minutes).
 WITH r AS (SELECT DISTINCT seq, item_id, ts FROM user_behavior WHERE ts IS NOT NULL),
 c AS (
-  SELECT to_timestamp((floor(epoch_us(ts) / 300000000) + 1 + i) * 300) AS window_end,
+  SELECT make_timestamp((epoch_us(ts) // 300000000 + 1 + i) * 300000000) AS window_end,
          item_id, count(*) AS item_count
   FROM r, range(0, 12) t(i)
   GROUP BY 1, 2)

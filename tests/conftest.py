@@ -55,21 +55,42 @@ def odd() -> str:
     return os.path.join(data_dir(), "odd")
 
 
+class Approx(float):
+    """A float that equals any float within a small relative or absolute
+    distance, so that results summed in a different order still compare
+    equal."""
+
+    def __eq__(self, other):
+        if isinstance(other, float):
+            if math.isnan(self) and math.isnan(other):
+                return True
+            return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+        return NotImplemented
+
+    def __ne__(self, other):
+        eq = self.__eq__(other)
+        return eq if eq is NotImplemented else not eq
+
+    __hash__ = float.__hash__
+
+
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return Approx(v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) and not math.isnan(v) else v for v in row))
+
+
 def rows_of(df, columns=None):
     """Rows of a Spark DataFrame as a sorted list of normalised tuples."""
     cols = columns or df.columns
     out = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 def duck_rows(sql: str, base: str, columns: list[str]):
@@ -85,4 +106,4 @@ def duck_rows(sql: str, base: str, columns: list[str]):
     rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
     out = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
     con.close()
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
