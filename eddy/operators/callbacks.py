@@ -81,16 +81,20 @@ def window_apply(
     keys: list[str],
     time: str,
     size: str,
-    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Call ``fn(key, rows)`` once per key and tumbling window with all of the
-    window's rows; ``key`` is ``(*keys, window_start, window_end)``.
+    """Call ``fn`` with whole tumbling windows: every call receives a pandas
+    frame holding all rows of one or more (key, window) groups, with the
+    ``keys``, ``window_start`` and ``window_end`` columns, and no group is
+    ever split across calls.  ``fn`` returns any rows matching ``schema``.
 
     Rows are hash-partitioned on ``(keys, window)`` and sorted, then streamed
-    through ``mapInPandas``: each Arrow batch is cut at group boundaries and
-    only the group that runs past the end of a batch is held back, so a task
-    holds one window's rows at a time, bounded by the window's time span.
+    through ``mapInPandas``: each Arrow batch is cut at its last group
+    boundary and only the group running past the batch end is held back, so a
+    task holds at most one batch plus one window.  Handing ``fn`` many
+    windows at once lets it work vectorised (``groupby``) instead of paying a
+    Python call per window; :func:`per_window` adapts a one-window function.
     """
     start, end = window_bounds(time, size)
     group = [*keys, "window_start", "window_end"]
@@ -99,22 +103,31 @@ def window_apply(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry: pd.DataFrame | None = None
         for pdf in batches:
-            if carry is not None:
+            if carry is not None and not carry.empty:
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            codes = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
-            cut = int((codes != codes[-1]).nonzero()[0].max()) + 1 if (codes != codes[-1]).any() else 0
+            last = pdf.iloc[-1][group]
+            same = (pdf[group] == last).all(axis=1).to_numpy()
+            # Rows are sorted by group, so the last group is a tail block.
+            cut = len(pdf) - int(same[::-1].argmin()) if not same.all() else 0
             done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
-            outs = [fn(tuple(k), g) for k, g in done.groupby(group, sort=False, dropna=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
+            if not done.empty:
+                yield fn(done)
         if carry is not None and not carry.empty:
-            outs = [fn(tuple(k), g) for k, g in carry.groupby(group, sort=False, dropna=False)]
-            yield pd.concat(outs, ignore_index=True)
+            yield fn(carry)
 
-    return (
-        framed.repartition(*group)
-        .sortWithinPartitions(*group)
-        .mapInPandas(run, schema)
-    )
+    return framed.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
+
+
+def per_window(
+    keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame]
+) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Adapt ``fn(key, rows)`` for one window to :func:`window_apply`;
+    ``key`` is ``(*keys, window_start, window_end)``."""
+    group = [*keys, "window_start", "window_end"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([fn(tuple(k), g) for k, g in pdf.groupby(group, sort=False)], ignore_index=True)
+
+    return run

@@ -101,7 +101,7 @@ def unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     return users.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("uv"))
 
 
-def unique_visitors_approx(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
+def unique_visitors_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct page-viewing users per hour in fixed memory.
 
     HyperLogLog++ sketches (``approx_count_distinct``) have a fixed size

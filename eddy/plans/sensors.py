@@ -155,21 +155,14 @@ def window_custom_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_apply(spark: SparkSession, base: str) -> DataFrame:
-    """A user function given all readings of a sensor's 5 s arrival-time
-    window at once; returns the window's count and mean."""
+    """A user function given whole 5 s arrival-time windows of each sensor;
+    returns every window's count and mean."""
     df = clean_readings(spark, base, "sensor_id", "temperature")
+    group = ["sensor_id", "window_start", "window_end"]
 
-    def summarize(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor, start, end = key
-        return pd.DataFrame(
-            {
-                "sensor_id": [sensor],
-                "window_start": [start],
-                "window_end": [end],
-                "reading_count": [len(pdf)],
-                "avg_temperature": [float(pdf["temperature"].mean())],
-            }
-        )
+    def summarize(rows: pd.DataFrame) -> pd.DataFrame:
+        stats = rows.groupby(group, sort=False)["temperature"].agg(["count", "mean"]).reset_index()
+        return stats.rename(columns={"count": "reading_count", "mean": "avg_temperature"})
 
     return callbacks.window_apply(
         df.select("sensor_id", "proc_ts", "temperature"),
