@@ -255,3 +255,107 @@ def rolling_argmax_stream(spark: SparkSession, base: str) -> DataFrame:
         "best_temperature",
         F.timestamp_micros("best_ts_us").alias("best_ts"),
     )
+
+
+# --- windows emitted once when they close --------------------------------------------
+
+
+def _closer_run(spark: SparkSession, stream: DataFrame, closer, checkpoint: str) -> None:
+    q = stream.writeStream.foreachBatch(closer.process).option("checkpointLocation", checkpoint)
+    run_until_drained(q.trigger(availableNow=True).start())
+    closer.flush()
+
+
+def hot_items_topn_stream(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Top three items per sliding hour from the clickstream read as a stream;
+    a record counts only in windows still open when it arrives, and each
+    window's ranking is emitted once, 200 ms of event time after it ends."""
+    from eddy.operators import ranking
+    from eddy.streaming.closing import WindowCloser
+
+    slide, size = micros_of("5 minutes"), micros_of("1 hour")
+    per = size // slide
+
+    def contribute(records: DataFrame) -> DataFrame:
+        pane = F.floor(F.unix_micros("ts") / slide).cast("long")
+        ends = records.select(
+            "item_id", "_m", F.explode(F.sequence(pane + 1, pane + per)).alias("_end_pane")
+        ).withColumn("_end_us", F.col("_end_pane") * slide)
+        kept = ends.where(F.col("_m").isNull() | (F.col("_m") < F.col("_end_us")))
+        return kept.groupBy("item_id", F.timestamp_micros("_end_us").alias("window_end")).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+
+    def finish(partials: DataFrame) -> DataFrame:
+        counts = partials.groupBy("item_id", "window_end").agg(F.sum("n").cast("long").alias("item_count"))
+        ranked = ranking.top_n(counts, "window_end", "item_id", "item_count", n)
+        return ranked.select("window_end", "item_id", "item_count", F.col("rank").cast("int").alias("rank"))
+
+    out = work_dir(spark, "hot-items-stream")
+    closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish, close_delay=200_000)
+    stream = table_stream(spark, base, "user_behavior").select("seq", "item_id", "ts")
+    _closer_run(spark, stream, closer, f"{out}/checkpoint")
+    return closer.output()
+
+
+def unique_visitors_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct page-viewing users per hour from the clickstream as a stream;
+    each hour is emitted once it closes, rows too late for it ignored."""
+    from eddy.functions.columns import window_bounds
+    from eddy.streaming.closing import WindowCloser
+
+    def contribute(records: DataFrame) -> DataFrame:
+        start, end = window_bounds("ts", "1 hour")
+        pv = records.where((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
+        framed = pv.select(start.alias("window_start"), end.alias("window_end"), "user_id", "_m")
+        kept = framed.where(F.col("_m").isNull() | (F.col("_m") < F.unix_micros("window_end")))
+        return kept.select("window_start", "window_end", "user_id").distinct()
+
+    def finish(partials: DataFrame) -> DataFrame:
+        users = partials.select("window_start", "window_end", "user_id").distinct()
+        return users.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("uv"))
+
+    out = work_dir(spark, "uv-stream")
+    closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish)
+    stream = table_stream(spark, base, "user_behavior").select("seq", "user_id", "behavior", "ts")
+    _closer_run(spark, stream, closer, f"{out}/checkpoint")
+    return closer.output()
+
+
+def late_window_split_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Five-second window counts per sensor from the reading stream in
+    arrival order; readings whose window had closed go to a late table."""
+    from eddy.functions.columns import bucket_of, window_bounds
+    from eddy.streaming.closing import WindowCloser
+
+    def framed(records: DataFrame) -> DataFrame:
+        start, end = window_bounds("ts", "5 seconds")
+        late = F.col("_m").isNotNull() & (F.col("_m") >= F.unix_micros(end))
+        return records.withColumn("window_start", start).withColumn("window_end", end).withColumn("_late", late)
+
+    def contribute(records: DataFrame) -> DataFrame:
+        on_time = framed(records).where(~F.col("_late"))
+        return on_time.groupBy("sensor_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+
+    def late_rows(records: DataFrame) -> DataFrame:
+        return framed(records).where(F.col("_late")).select("seq", "sensor_id", "temperature", "ts", "proc_ts")
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("sensor_id", "window_start", "window_end").agg(
+            F.sum("n").cast("long").alias("reading_count")
+        )
+
+    out = work_dir(spark, "late-window-stream")
+    closer = WindowCloser(
+        spark, f"{out}/state", "proc_ts", contribute, finish,
+        order_bucket=lambda c: bucket_of(c, "1 second"), side=late_rows,
+    )
+    stream = not_null(table_stream(spark, base, "sensor_readings"), "sensor_id", "ts")
+    _closer_run(spark, stream, closer, f"{out}/checkpoint")
+    return closer.output()
+
+
+def micros_of(duration: str) -> int:
+    from eddy.functions.columns import micros
+
+    return micros(duration)
