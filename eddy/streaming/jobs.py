@@ -359,3 +359,37 @@ def micros_of(duration: str) -> int:
     from eddy.functions.columns import micros
 
     return micros(duration)
+
+
+def keyed_lines_window_stream(spark: SparkSession, base: str) -> DataFrame:
+    """'key time' lines of the sensor-lines topic read as a stream, counted
+    per key in 5 s event-time windows with 5 s of disorder; malformed lines
+    go to a side table, and each window is emitted once it closes."""
+    from eddy.functions.columns import window_bounds
+    from eddy.sources.landing import parse_key_time_lines
+    from eddy.streaming.closing import WindowCloser
+
+    def contribute(records: DataFrame) -> DataFrame:
+        start, end = window_bounds("ts", "5 seconds")
+        framed = records.withColumn("window_start", start).withColumn("window_end", end)
+        kept = framed.where(F.col("_m").isNull() | (F.col("_m") < F.unix_micros("window_end") + F.lit(5_000_000)))
+        return kept.groupBy("sensor_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("sensor_id", "window_start", "window_end").agg(
+            F.sum("n").cast("long").alias("line_count")
+        )
+
+    out = work_dir(spark, "keyed-lines-stream")
+    closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish, close_delay=5_000_000)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed, bad = parse_key_time_lines(batch)
+        bad.write.mode("overwrite").parquet(f"{out}/malformed/batch={batch_id}")
+        closer.process(parsed, batch_id)
+
+    lines = table_stream(spark, base, "topic_records").where(F.col("topic") == "sensor-lines")
+    q = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint")
+    run_until_drained(q.trigger(availableNow=True).start())
+    closer.flush()
+    return closer.output()
