@@ -261,3 +261,16 @@ def test_leaderboard_lines(spark):
     ranked = spark.createDataFrame([(1, 7, 3, 2), (1, 5, 9, 1)], "g long, item long, cnt long, rank int")
     out = ranking.leaderboard(ranked, "g", "item", "cnt").collect()
     assert out[0]["report"] == "1. item 5: 9\n2. item 7: 3"
+
+
+def test_topic_messages_round_trip(spark):
+    from eddy.sinks.clients import kafka_frame
+    from eddy.sources.topics import decode_messages
+
+    # Made-up chat payloads for the test, with an empty one and accents.
+    msgs = spark.createDataFrame([(None, "héllo  wörld"), (None, ""), ("k", "x\ty")], "msg_key string, value string")
+    framed = kafka_frame(msgs, "chat-out").withColumn("timestamp", F.lit(at(0)))
+    back = decode_messages(framed)
+    assert sorted((r["topic"], r["msg_key"], r["value"]) for r in back.collect()) == sorted(
+        ("chat-out", k, v) for k, v in [(None, "héllo  wörld"), (None, ""), ("k", "x\ty")]
+    )
