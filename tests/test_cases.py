@@ -271,6 +271,6 @@ def test_topic_messages_round_trip(spark):
     msgs = spark.createDataFrame([(None, "héllo  wörld"), (None, ""), ("k", "x\ty")], "msg_key string, value string")
     framed = kafka_frame(msgs, "chat-out").withColumn("timestamp", F.lit(at(0)))
     back = decode_messages(framed)
-    assert sorted((r["topic"], r["msg_key"], r["value"]) for r in back.collect()) == sorted(
-        ("chat-out", k, v) for k, v in [(None, "héllo  wörld"), (None, ""), ("k", "x\ty")]
-    )
+    got = sorted(((r["topic"], r["msg_key"], r["value"]) for r in back.collect()), key=repr)
+    want = sorted((("chat-out", k, v) for k, v in [(None, "héllo  wörld"), (None, ""), ("k", "x\ty")]), key=repr)
+    assert got == want
