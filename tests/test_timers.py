@@ -153,3 +153,15 @@ def test_reconcile_streams(spark, folder):
     df = orders.reconcile_streams(spark, os.path.join(data_dir(), folder))
     got = sorted(spark_rows(df, ["tx_id", "status", "event_ts", "pay_seq", "receipt_seq"]), key=repr)
     assert got == simulate_reconcile(table(folder, "order_events"), table(folder, "payment_receipts"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unique_visitors_approx_within_three_percent(spark, folder):
+    base = os.path.join(data_dir(), folder)
+    from eddy.plans import clickstream
+
+    exact = {r["window_start"]: r["uv"] for r in clickstream.unique_visitors(spark, base).collect()}
+    approx = {r["window_start"]: r["uv"] for r in clickstream.unique_visitors_approx(spark, base).collect()}
+    assert set(exact) == set(approx)
+    for window, n in exact.items():
+        assert abs(approx[window] - n) <= 0.03 * n
