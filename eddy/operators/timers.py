@@ -20,7 +20,7 @@ from eddy.functions.scan import ordered_scan
 # --- rising trend -------------------------------------------------------------
 
 
-class _RisingTrend:
+class RisingTrend:
     """A rise arms a timer at ``time + interval`` unless one is armed; a fall
     cancels it; an equal value changes nothing; the first row only sets the
     previous value.  A fired timer yields one alert and disarms."""
@@ -50,6 +50,17 @@ class _RisingTrend:
     def finish(self, key):
         return [(key[0], self.timer)] if self.timer is not None else []
 
+    def due(self, key, now):
+        """Fire the timer if it is at or before ``now``."""
+        if self.timer is not None and self.timer <= now:
+            out = self.finish(key)
+            self.timer = None
+            return out
+        return []
+
+    def deadline(self):
+        return self.timer
+
 
 def rising_trend_alerts(
     df: DataFrame, key: str, time: str, value: str, seq: str, interval: str | int = "1 second"
@@ -60,14 +71,14 @@ def rising_trend_alerts(
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("_alert", T.LongType())])
     prepared = df.select(key, seq, F.unix_micros(time).alias("_t"), F.col(value).alias("_v"))
     iv = micros(interval)
-    out = ordered_scan(prepared, [key], ["_t", seq], ["_t", "_v"], lambda: _RisingTrend(iv), schema)
+    out = ordered_scan(prepared, [key], ["_t", seq], ["_t", "_v"], lambda: RisingTrend(iv), schema)
     return out.select(key, F.timestamp_micros("_alert").alias("alert_ts"))
 
 
 # --- periodic cumulative report -------------------------------------------------
 
 
-class _PeriodicReport:
+class PeriodicReport:
     """A row arms a timer at ``time + delay`` when none is armed; the timer
     reports the key's row count and value total since the start."""
 
@@ -97,6 +108,16 @@ class _PeriodicReport:
             return []
         return [(*key, self.timer, self.count, self.total)]
 
+    def due(self, key, now):
+        if self.timer is not None and self.timer <= now:
+            out = self.finish(key)
+            self.timer = None
+            return out
+        return []
+
+    def deadline(self):
+        return self.timer
+
 
 def periodic_reports(
     df: DataFrame,
@@ -124,14 +145,14 @@ def periodic_reports(
     v = F.col(value) if value else F.lit(None).cast("long")
     prepared = df.select(*keys, seq, F.unix_micros(time).alias("_t"), v.alias("_v"))
     d = micros(delay)
-    out = ordered_scan(prepared, keys, ["_t", seq], ["_t", "_v"], lambda: _PeriodicReport(d), schema)
+    out = ordered_scan(prepared, keys, ["_t", seq], ["_t", "_v"], lambda: PeriodicReport(d), schema)
     return out.select(*keys, F.timestamp_micros("_report").alias("report_ts"), "row_count", "total")
 
 
 # --- order timeout with keyed state -------------------------------------------
 
 
-class _OrderTimeout:
+class OrderTimeout:
     """'create' starts a pending creation (deadline ts + timeout) unless one is
     pending or the order has paid; every 'pay' reports 'paid', clears the
     pending creation and marks the order paid; a deadline still pending when
@@ -163,6 +184,16 @@ class _OrderTimeout:
             return []
         return [(self.pending[1], key[0], "timeout", self.pending[0])]
 
+    def due(self, key, now):
+        if self.pending is not None and self.pending[0] <= now:
+            out = self.finish(key)
+            self.pending = None
+            return out
+        return []
+
+    def deadline(self):
+        return None if self.pending is None else self.pending[0]
+
 
 def order_timeouts(
     df: DataFrame, key: str, time: str, seq: str, kind: str, timeout: str | int = "5 seconds"
@@ -180,14 +211,14 @@ def order_timeouts(
     )
     prepared = df.select(key, F.col(seq).alias("_s"), F.unix_micros(time).alias("_t"), F.col(kind).alias("_k"))
     to = micros(timeout)
-    out = ordered_scan(prepared, [key], ["_t", "_s"], ["_t", "_s", "_k"], lambda: _OrderTimeout(to), schema)
+    out = ordered_scan(prepared, [key], ["_t", "_s"], ["_t", "_s", "_k"], lambda: OrderTimeout(to), schema)
     return out.select("seq", key, "status", F.timestamp_micros("_event").alias("event_ts"))
 
 
 # --- two-sided reconciliation ------------------------------------------------------
 
 
-class _Reconcile:
+class Reconcile:
     """One waiting record per key.  A record of the other side matches it;
     a record of the same side replaces it; a waiting record whose deadline
     passes is reported as unmatched."""
@@ -253,5 +284,5 @@ def reconcile(
         ]
     )
     to = micros(timeout)
-    out = ordered_scan(prepared, [key], ["_t", "_side", "_s"], ["_t", "_side", "_s"], lambda: _Reconcile(to), schema)
+    out = ordered_scan(prepared, [key], ["_t", "_side", "_s"], ["_t", "_side", "_s"], lambda: Reconcile(to), schema)
     return out.select(key, "status", F.timestamp_micros("_event").alias("event_ts"), left_name, right_name)
