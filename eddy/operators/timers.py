@@ -253,6 +253,14 @@ class Reconcile:
     def finish(self, key):
         return [self._expire(key)] if self.waiting is not None else []
 
+    def due(self, key, now):
+        if self.waiting is not None and self.waiting[2] <= now:
+            return [self._expire(key)]
+        return []
+
+    def deadline(self):
+        return None if self.waiting is None else self.waiting[2]
+
 
 def reconcile(
     left: DataFrame,

@@ -44,10 +44,12 @@ class BufferedMachine(StatefulProcessor):
         field_types: list,
         columns: list[str],
         pass_seq: bool = True,
+        sort_len: int = 2,
     ):
         self.machine_factory = machine
         self.fields = fields
         self.pass_seq = pass_seq
+        self.sort_len = sort_len
         self.buffer_schema = StructType([StructField(f, t) for f, t in zip(fields, field_types)])
         self.columns = columns
 
@@ -65,7 +67,7 @@ class BufferedMachine(StatefulProcessor):
 
     def _release(self, key, watermark_us: int) -> list[tuple]:
         rows = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = sorted((r for r in rows if r[0] <= watermark_us), key=lambda r: (r[0], r[1]))
+        ready = sorted((r for r in rows if r[0] <= watermark_us), key=lambda r: tuple(r[: self.sort_len]))
         waiting = [r for r in rows if r[0] > watermark_us]
         m = self._load(key)
         out: list[tuple] = []
@@ -179,3 +181,137 @@ def start_periodic_counts(
         proc, "sensor_id string, report_us long, reading_count long, total long", "append", "EventTime"
     )
     return _start(out, path, checkpoint)
+
+
+class ConsecutiveFailures:
+    """Three adjacent records of a user, all failures, spanning less than
+    ``within``: keeps the user's last two records."""
+
+    def __init__(self, within_us: int):
+        self.within = within_us
+
+    def start(self, key):
+        self.last: list[tuple] = []
+
+    def step(self, key, row):
+        self.last = (self.last + [row])[-3:]
+        if len(self.last) == 3 and all(r[2] == "fail" for r in self.last):
+            a, b, c = self.last
+            if c[0] - a[0] < self.within:
+                return [(key[0], a[1], b[1], c[1], a[3], b[3], c[3], a[0], c[0])]
+        return []
+
+    def due(self, key, now):
+        return []
+
+    def deadline(self):
+        return None
+
+
+class CreateThenPay:
+    """A 'create' directly followed by a 'pay' within the limit is paid; a
+    create whose next record comes at the limit or later, or never, times
+    out at create time + limit."""
+
+    def __init__(self, within_us: int):
+        self.within = within_us
+
+    def start(self, key):
+        self.pending = None  # (time, seq) of a create awaiting its next record
+
+    def step(self, key, row):
+        t, seq, kind, tx = row
+        out = []
+        if self.pending is not None:
+            ct, cseq = self.pending
+            if t - ct >= self.within:
+                out.append((key[0], "timeout", cseq, None, None, ct + self.within))
+            elif kind == "pay":
+                out.append((key[0], "paid", cseq, seq, tx, t))
+            self.pending = None
+        if kind == "create":
+            self.pending = (t, seq)
+        return out
+
+    def due(self, key, now):
+        if self.pending is not None and self.pending[0] + self.within <= now:
+            ct, cseq = self.pending
+            self.pending = None
+            return [(key[0], "timeout", cseq, None, None, ct + self.within)]
+        return []
+
+    def deadline(self):
+        return None if self.pending is None else self.pending[0] + self.within
+
+
+def start_login_alerts(
+    logins: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
+) -> StreamingQuery:
+    """Streaming alerts for three adjacent failed logins within ``within``."""
+    w = micros(within)
+    rows = (
+        logins.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .select("user_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "ip")
+    )
+    proc = BufferedMachine(
+        lambda: ConsecutiveFailures(w),
+        ["t_us", "seq", "event_type", "ip"],
+        [LongType(), LongType(), StringType(), StringType()],
+        ["user_id", "first_seq", "second_seq", "third_seq", "ip1", "ip2", "ip3", "first_us", "last_us"],
+    )
+    schema = (
+        "user_id long, first_seq long, second_seq long, third_seq long, ip1 string, ip2 string, ip3 string, "
+        "first_us long, last_us long"
+    )
+    out = rows.groupBy("user_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    return _start(out, path, checkpoint)
+
+
+def start_order_pattern(
+    orders: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
+) -> StreamingQuery:
+    """Streaming create-then-pay pattern with timeouts."""
+    w = micros(within)
+    rows = (
+        orders.withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "tx_id")
+    )
+    proc = BufferedMachine(
+        lambda: CreateThenPay(w),
+        ["t_us", "seq", "event_type", "tx_id"],
+        [LongType(), LongType(), StringType(), StringType()],
+        ["order_id", "status", "create_seq", "pay_seq", "tx_id", "event_us"],
+    )
+    schema = "order_id long, status string, create_seq long, pay_seq long, tx_id string, event_us long"
+    out = rows.groupBy("order_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    return _start(out, path, checkpoint)
+
+
+def start_payment_reconcile(
+    pays: DataFrame, receipts: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", timeout: str = "5 seconds"
+) -> StreamingQuery:
+    """Payments and receipts as two streams, matched one to one per
+    transaction; records left waiting are reported after ``timeout``."""
+    to = micros(timeout)
+
+    def side(df: DataFrame, n: int) -> DataFrame:
+        return (
+            df.withWatermark("ts", delay)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .select("tx_id", F.unix_micros("ts").alias("t_us"), F.lit(n).cast("long").alias("side"), "seq")
+        )
+
+    both = side(pays, 0).unionByName(side(receipts, 1))
+    proc = BufferedMachine(
+        lambda: timers.Reconcile(to),
+        ["t_us", "side", "seq"],
+        [LongType(), LongType(), LongType()],
+        ["tx_id", "status", "event_us", "pay_seq", "receipt_seq"],
+        sort_len=3,
+    )
+    schema = "tx_id string, status string, event_us long, pay_seq long, receipt_seq long"
+    out = both.groupBy("tx_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    return _start(out, path, checkpoint)
