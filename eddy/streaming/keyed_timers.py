@@ -92,8 +92,20 @@ class BufferedMachine(StatefulProcessor):
         if rows:
             yield pd.DataFrame(rows, columns=self.columns)
 
+    def _typed(self, row: tuple) -> tuple:
+        # Nullable long columns arrive as floats when a batch mixes nulls in.
+        out = []
+        for v, f in zip(row, self.buffer_schema.fields):
+            if v is None or (isinstance(v, float) and v != v):
+                out.append(None)
+            elif isinstance(f.dataType, LongType):
+                out.append(int(v))
+            else:
+                out.append(v)
+        return tuple(out)
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = [tuple(r) for pdf in rows for r in pdf[self.fields].itertuples(index=False, name=None)]
+        new = [self._typed(r) for pdf in rows for r in pdf[self.fields].itertuples(index=False, name=None)]
         if new:
             self.buffer.appendList(new)
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
@@ -315,3 +327,80 @@ def start_payment_reconcile(
     schema = "tx_id string, status string, event_us long, pay_seq long, receipt_seq long"
     out = both.groupBy("tx_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
     return _start(out, path, checkpoint)
+
+
+class Gate:
+    """A sensor's gate: opened by a command, shut by every expiry; a
+    reading passes while it is open.  Rows are (time, rank, seq, ...) with
+    rank 0 for a close, 1 for an open and 2 for a reading."""
+
+    def start(self, key):
+        self.open = False
+
+    def step(self, key, row):
+        t, rank, seq, temperature, ts_us, proc_us = row
+        if rank == 0:
+            self.open = False
+        elif rank == 1:
+            self.open = True
+        elif self.open:
+            return [(seq, key[0], temperature, ts_us, proc_us)]
+        return []
+
+    def due(self, key, now):
+        return []
+
+    def deadline(self):
+        return None
+
+
+def start_switch_gate(
+    readings: DataFrame, commands: DataFrame, path: str, checkpoint: str, delay: str = "1 minute"
+) -> StreamingQuery:
+    """Readings (arrival clock ``proc_ts``) passed while switch commands
+    (clock ``ts``) hold their sensor's gate open."""
+    r = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .withWatermark("proc_ts", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .select(
+            "sensor_id",
+            F.unix_micros("proc_ts").alias("t_us"),
+            F.lit(2).cast("long").alias("rank"),
+            "seq",
+            "temperature",
+            F.unix_micros("ts").alias("ts_us"),
+            F.unix_micros("proc_ts").alias("proc_us"),
+        )
+    )
+    c = (
+        commands.where(F.col("duration_ms") > 0)
+        .withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .select(
+            "sensor_id",
+            "seq",
+            F.explode(
+                F.array(
+                    F.struct(F.unix_micros("ts").alias("t_us"), F.lit(1).cast("long").alias("rank")),
+                    F.struct((F.unix_micros("ts") + F.col("duration_ms") * 1000).alias("t_us"), F.lit(0).cast("long").alias("rank")),
+                )
+            ).alias("e"),
+        )
+        .select(
+            "sensor_id", "e.t_us", "e.rank", "seq",
+            F.lit(None).cast("double").alias("temperature"),
+            F.lit(None).cast("long").alias("ts_us"),
+            F.lit(None).cast("long").alias("proc_us"),
+        )
+    )
+    proc = BufferedMachine(
+        Gate,
+        ["t_us", "rank", "seq", "temperature", "ts_us", "proc_us"],
+        [LongType(), LongType(), LongType(), DoubleType(), LongType(), LongType()],
+        ["seq", "sensor_id", "temperature", "ts_us", "proc_us"],
+        sort_len=3,
+    )
+    schema = "seq long, sensor_id string, temperature double, ts_us long, proc_us long"
+    out = r.unionByName(c).groupBy("sensor_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    return _start(out, path, checkpoint)
