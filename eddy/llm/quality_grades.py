@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,25 +74,24 @@ class GradeModel:
         """Probability of reaching each grade above the lowest."""
         return _sigmoid(np.asarray(scores, float)[:, None] - np.asarray(self.thresholds))
 
-    def scores(self, sets: list) -> np.ndarray:
-        get = self.weights.get
-        return np.array([sum(get(b, 0.0) for b in s) for s in sets])
 
-
-def fit(sets: list[np.ndarray], grades: np.ndarray) -> GradeModel:
+def fit(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray) -> GradeModel:
     """Fit by proximal Adam steps on the ordinal likelihood.
 
-    Without rows, or with one grade only, all documents get an even chance
-    at every threshold.
+    ``flat`` has the features of all documents in a row, ``sizes`` how many
+    each document has.  Without rows, or with one grade only, all documents
+    get an even chance at every threshold.
     """
     top = int(grades.max()) if len(grades) else 1
     if not len(grades) or len(np.unique(grades)) < 2:
         return GradeModel({}, [0.0] * max(top, 1))
-    n, every = len(sets), np.arange(len(sets))
-    flat, rows = np.concatenate(sets), np.repeat(every, [len(s) for s in sets])
-    common = np.bincount(flat, minlength=BUCKETS)[flat] >= max(2, MIN_SHARE * n)
-    used, at = np.unique(flat[common], return_inverse=True)
-    rows = rows[common]
+    n, every = len(sizes), np.arange(len(sizes), dtype=np.int32)
+    used = np.flatnonzero(np.bincount(flat, minlength=BUCKETS) >= max(2, MIN_SHARE * n))
+    place = np.full(BUCKETS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    at = place[flat]
+    rows = np.repeat(every, sizes)[at >= 0]
+    at = at[at >= 0]
     reached = np.array([(grades >= k).mean() for k in range(1, top + 1)]).clip(0.01, 0.99)
     value = np.concatenate((np.zeros(len(used)), -np.log(reached / (1 - reached))))
     mean, square = np.zeros(len(value)), np.zeros(len(value))
@@ -116,17 +116,19 @@ def fit(sets: list[np.ndarray], grades: np.ndarray) -> GradeModel:
     return GradeModel(dict(zip(used[weights != 0].tolist(), weights[weights != 0].tolist(), strict=True)), value[len(used) :].tolist())
 
 
-def fit_with_selection(sets: list[np.ndarray], grades: np.ndarray) -> GradeModel:
+def fit_with_selection(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray) -> GradeModel:
     """``fit``, with the probability to require set on every fifth row, which
     a first fit leaves out."""
-    held = np.arange(len(sets)) % 5 == 4
-    pick = lambda which: [sets[i] for i in np.flatnonzero(which)]
-    trial = fit(pick(~held), grades[~held])
-    model = fit(sets, grades)
-    best = held & (grades == (grades.max() if len(grades) else 0))
+    held = np.arange(len(sizes)) % 5 == 4
+    trial = fit(flat[np.repeat(~held, sizes)], sizes[~held], grades[~held])
+    best = held & (grades == grades.max(initial=0))
+    model = fit(flat, sizes, grades)
     if trial.weights and best.any():
-        chances = trial.tails(trial.scores(pick(best)))[:, -1]
-        model.least = float(np.clip(np.quantile(chances, LOST_SHARE), *LEAST_BOUNDS))
+        weights = np.zeros(BUCKETS)
+        weights[list(trial.weights)] = list(trial.weights.values())
+        rows = np.repeat(np.arange(best.sum()), sizes[best])
+        scores = np.bincount(rows, weights[flat[np.repeat(best, sizes)]], best.sum())
+        model.least = float(np.clip(np.quantile(trial.tails(scores)[:, -1], LOST_SHARE), *LEAST_BOUNDS))
     return model
 
 
@@ -143,8 +145,10 @@ def learn_grades(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) ->
         return texts.map(lambda t: np.fromiter(features(t), np.int32))
 
     found = docs.select("doc_id", "text").join(small(drawn), "doc_id").dropDuplicates(["doc_id"])
-    sample = found.select("doc_id", "grade", sets("text").alias("features")).toPandas().sort_values("doc_id")
-    return fit_with_selection([np.asarray(f, np.int64) for f in sample["features"]], sample["grade"].to_numpy(np.int64))
+    sample = found.select("doc_id", F.col("grade").cast("int").alias("grade"), sets("text").alias("features")).toArrow().sort_by("doc_id")
+    sizes = sample["features"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    flat = pc.list_flatten(sample["features"]).combine_chunks().to_numpy(zero_copy_only=False)
+    return fit_with_selection(flat, sizes, sample["grade"].to_numpy())
 
 
 class _Weights(dict):

@@ -186,4 +186,4 @@ def test_grades_of_odd_input(spark):
         model = quality_grades.learn_grades(docs, labels)
         found = docs.select(quality_grades.grade(F.col("text"), model).alias("g")).select("g.*").toPandas()
         assert len(found) == 33 and not found.isna().any().any()
-    assert np.isclose(quality_grades.fit([], np.array([], int)).tails(np.zeros(1)), 0.5).all()
+    assert np.isclose(quality_grades.fit(*[np.array([], int)] * 3).tails(np.zeros(1)), 0.5).all()
