@@ -39,3 +39,9 @@ class BatchLog:
         rank = F.struct(F.col("batch"), *[F.col(o) for o in self.order])
         newest = hist.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
         return newest.select("_row.*")
+
+    def first(self) -> DataFrame:
+        """One row per key: the one from the oldest batch."""
+        hist = self.history()
+        cols = [c for c in hist.columns if c != "batch"]
+        return hist.groupBy(*self.keys).agg(F.min_by(F.struct(*cols), "batch").alias("_row")).select("_row.*")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.columns import micros
 from eddy.functions.prefix import prior_max
+from eddy.streaming.runner import folder_exists
 
 SEQ_BUCKET = 1_000_000
 
@@ -60,10 +61,9 @@ class WindowCloser:
         self.order_bucket = order_bucket
 
     def _log(self, name: str, below: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(f"{self.folder}/{name}/batch=*")
-        except Exception:
+        if not folder_exists(self.spark, f"{self.folder}/{name}"):
             return None
+        df = self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(f"{self.folder}/{name}/batch=*")
         return df if below is None else df.where(F.col("batch") < below)
 
     def _carried_max(self, batch_id: int) -> int | None:

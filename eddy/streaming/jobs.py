@@ -23,7 +23,7 @@ from eddy.sinks import jdbc
 from eddy.sinks.keyed import BatchLog
 from eddy.sources.landing import parse_behavior_lines
 from eddy.sources.tables import BEHAVIOR_LINES, not_null
-from eddy.streaming.runner import run_until_drained, table_stream, work_dir
+from eddy.streaming.runner import folder_exists, run_until_drained, stateful, table_stream, work_dir
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -49,23 +49,36 @@ def append_sink(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
-def start_resumable_ingest(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    redelivery_horizon: str = "1 hour",
-) -> StreamingQuery:
-    """Write each record once, whatever is redelivered.
+#: Records of so many consecutive ``seq`` values share a folder of the ingested table.
+SEQ_RANGE = 1_000_000
+
 
-    Copies of a record share ``seq`` and every column, ``proc_ts``
-    included, so de-duplicating on ``seq`` within a watermark on the arrival
-    clock bounds the state to ``redelivery_horizon`` of keys.  Progress is
+def start_resumable_ingest(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each record once, whatever is redelivered and however late.
+
+    The table is stored by batch and range of ``seq``; a batch is compared
+    only with the ranges that its own records fall into.  A batch that runs
+    again after a failure replaces what it had written.  Progress is
     snapshotted every 10 seconds when run live.
     """
-    deduped = stream.withWatermark("proc_ts", redelivery_horizon).dropDuplicatesWithinWatermark(["seq"])
-    writer = deduped.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), trigger or {"processingTime": "10 seconds"}).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE)).persist()
+        new = rows
+        if folder_exists(batch.sparkSession, path):
+            touched = [r.seq_range for r in rows.select("seq_range").distinct().collect()]
+            written = BatchLog(batch.sparkSession, path, ["seq"]).history().where(F.col("seq_range").isin(touched))
+            new = rows.join(written.where(F.col("batch") < batch_id).select("seq"), "seq", "left_anti")
+        new.write.mode("overwrite").partitionBy("seq_range").parquet(f"{path}/batch={batch_id}")
+        rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+
+
+def ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The records that :func:`start_resumable_ingest` has written."""
+    return BatchLog(spark, path, ["seq"]).history().select("seq", "sensor_id", "temperature", "ts", "proc_ts")
 
 
 def resumable_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +86,7 @@ def resumable_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "resumable-ingest")
     q = start_resumable_ingest(table_stream(spark, base, "sensor_readings"), f"{out}/table", f"{out}/checkpoint", AVAILABLE_NOW)
     run_until_drained(q)
-    return spark.read.parquet(f"{out}/table")
+    return ingested(spark, f"{out}/table")
 
 
 def start_landing_ingest(
@@ -217,19 +230,19 @@ class HottestSoFar(StatefulProcessor):
         pass
 
 
+@stateful
 def start_hottest_so_far(stream: DataFrame, log: BatchLog, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Per-reading hottest reading so far per sensor, in arrival order."""
-    clean = (
-        not_null(stream, "sensor_id", "temperature")
-        .withWatermark("proc_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .select(
-            "sensor_id",
-            "temperature",
-            "seq",
-            F.unix_micros("proc_ts").alias("proc_us"),
-            F.unix_micros("ts").alias("ts_us"),
-        )
+    """Per-reading hottest reading so far per sensor, in arrival order.
+
+    A redelivered reading can't change the maximum; the row from its first
+    delivery is the valid one, which ``log.first()`` returns.
+    """
+    clean = not_null(stream, "sensor_id", "temperature").select(
+        "sensor_id",
+        "temperature",
+        "seq",
+        F.unix_micros("proc_ts").alias("proc_us"),
+        F.unix_micros("ts").alias("ts_us"),
     )
     out = clean.groupBy("sensor_id").transformWithStateInPandas(
         HottestSoFar(),
@@ -246,7 +259,7 @@ def rolling_argmax_stream(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "hottest-stream")
     log = BatchLog(spark, f"{out}/rows", ["seq"])
     run_until_drained(start_hottest_so_far(table_stream(spark, base, "sensor_readings"), log, f"{out}/checkpoint"))
-    rows = log.latest()
+    rows = log.first()
     return rows.select(
         "seq",
         "sensor_id",

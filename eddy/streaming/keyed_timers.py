@@ -14,19 +14,21 @@ watermark past them.
 
 from __future__ import annotations
 
-import pickle
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from eddy.functions.columns import micros
 from eddy.operators import timers
+from eddy.streaming.runner import stateful
 
-MACHINE = StructType([StructField("blob", BinaryType())])
+#: What the machine remembers of a key, as a JSON object of its fields.
+MACHINE = StructType([StructField("fields", StringType())])
 
 
 class BufferedMachine(StatefulProcessor):
@@ -59,10 +61,11 @@ class BufferedMachine(StatefulProcessor):
         self.state = handle.getValueState("machine", MACHINE)
 
     def _load(self, key):
-        if self.state.exists():
-            return pickle.loads(self.state.get()[0])
         m = self.machine_factory()
+        self.settings = set(vars(m))
         m.start(key)
+        if self.state.exists():
+            vars(m).update(json.loads(self.state.get()[0]))
         return m
 
     def _release(self, key, watermark_us: int) -> list[tuple]:
@@ -75,7 +78,7 @@ class BufferedMachine(StatefulProcessor):
             row = tuple(r) if self.pass_seq else (r[0], *tuple(r)[2:])
             out.extend(m.step(key, row))
         out.extend(m.due(key, watermark_us))
-        self.state.update((pickle.dumps(m),))
+        self.state.update((json.dumps({k: v for k, v in vars(m).items() if k not in self.settings}),))
         self.buffer.clear()
         if waiting:
             self.buffer.put([tuple(r) for r in waiting])
@@ -124,6 +127,7 @@ def _start(out: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
+@stateful
 def start_order_timeouts(
     orders: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", timeout: str = "5 seconds"
 ) -> StreamingQuery:
@@ -147,6 +151,7 @@ def start_order_timeouts(
     return _start(out, path, checkpoint)
 
 
+@stateful
 def start_rising_trend(
     readings: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", interval: str = "1 second"
 ) -> StreamingQuery:
@@ -169,6 +174,7 @@ def start_rising_trend(
     return _start(out, path, checkpoint)
 
 
+@stateful
 def start_periodic_counts(
     readings: DataFrame, path: str, checkpoint: str, delay: str = "90 minutes", every: str = "10 seconds"
 ) -> StreamingQuery:
@@ -256,6 +262,7 @@ class CreateThenPay:
         return None if self.pending is None else self.pending[0] + self.within
 
 
+@stateful
 def start_login_alerts(
     logins: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
 ) -> StreamingQuery:
@@ -281,6 +288,7 @@ def start_login_alerts(
     return _start(out, path, checkpoint)
 
 
+@stateful
 def start_order_pattern(
     orders: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
 ) -> StreamingQuery:
@@ -302,6 +310,7 @@ def start_order_pattern(
     return _start(out, path, checkpoint)
 
 
+@stateful
 def start_payment_reconcile(
     pays: DataFrame, receipts: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", timeout: str = "5 seconds"
 ) -> StreamingQuery:
@@ -354,6 +363,7 @@ class Gate:
         return None
 
 
+@stateful
 def start_switch_gate(
     readings: DataFrame, commands: DataFrame, path: str, checkpoint: str, delay: str = "1 minute"
 ) -> StreamingQuery:

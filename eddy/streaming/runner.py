@@ -10,12 +10,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import eddy
 from eddy.sources.tables import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
@@ -49,3 +56,35 @@ def run_until_drained(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, on any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def stateful(start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
+    """For functions that start a query with keyed Python state.
+
+    Such queries need the RocksDB state store, which the session keeps only
+    while the query starts, and the classes of this package are sent along,
+    as the workers that run them may not have it on their path.
+    """
+
+    @wraps(start)
+    def started(stream: DataFrame, *args, **options) -> StreamingQuery:
+        conf = stream.sparkSession.conf
+        before = conf.get(STATE_STORE, None)
+        conf.set(STATE_STORE, ROCKS_DB)
+        cloudpickle.register_pickle_by_value(eddy)
+        try:
+            return start(stream, *args, **options)
+        finally:
+            cloudpickle.unregister_pickle_by_value(eddy)
+            if before is None:
+                conf.unset(STATE_STORE)
+            else:
+                conf.set(STATE_STORE, before)
+
+    return started
