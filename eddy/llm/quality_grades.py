@@ -75,6 +75,14 @@ class GradeModel:
         return _sigmoid(np.asarray(scores, float)[:, None] - np.asarray(self.thresholds))
 
 
+def _common(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features without those that too few documents have."""
+    enough = np.bincount(flat, minlength=BUCKETS) >= max(2, MIN_SHARE * len(sizes))
+    stays = enough[flat]
+    ends = np.concatenate(([0], np.cumsum(stays, dtype=np.int32)))[np.concatenate(([0], np.cumsum(sizes)))]
+    return flat[stays], np.diff(ends)
+
+
 def fit(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray) -> GradeModel:
     """Fit by proximal Adam steps on the ordinal likelihood.
 
@@ -148,7 +156,10 @@ def learn_grades(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) ->
     sample = found.select("doc_id", F.col("grade").cast("int").alias("grade"), sets("text").alias("features")).toArrow().sort_by("doc_id")
     sizes = sample["features"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     flat = pc.list_flatten(sample["features"]).combine_chunks().to_numpy(zero_copy_only=False)
-    return fit_with_selection(flat, sizes, sample["grade"].to_numpy())
+    grades = sample["grade"].to_numpy()
+    del sample  # the driver has room for one copy of the features at a time
+    flat, sizes = _common(flat, sizes)
+    return fit_with_selection(flat, sizes, grades)
 
 
 class _Weights(dict):
