@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eddy.functions.asof import asof_last
-from eddy.functions.columns import bucket_of, double_text, plus, window_bounds
+from eddy.functions.columns import bucket_of, double_text, micros, plus, window_bounds
 from eddy.functions.prefix import Running, running_aggregate
 from eddy.operators import callbacks, lateness, timers, transforms, windows
 from eddy.sources.tables import not_null, read_table, records
@@ -422,6 +422,18 @@ def late_corrections_upsert(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def dropped_readings_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Dropped readings per sensor and hour, and the lateness in microseconds
+    beyond which a longer allowance would have kept them all."""
+    _, end = window_bounds("ts", FIVE_SECONDS)
+    hour, _ = window_bounds("ts", "1 hour")
+    beyond = F.unix_micros(F.col(lateness.MAX_SEEN)) - F.unix_micros(end) - micros(FIVE_SECONDS)
+    dropped = lateness_classes(spark, base).where(F.col("status") == "dropped")
+    return dropped.groupBy("sensor_id", hour.alias("hour_start")).agg(
+        F.count("*").alias("dropped_count"), F.max(beyond).alias("needed_lateness_us")
+    )
+
+
 def dropped_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings beyond the allowed lateness (the side output of the upsert job)."""
     return lateness_classes(spark, base).where(F.col("status") == "dropped").select(
