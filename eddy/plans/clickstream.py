@@ -15,6 +15,7 @@ from eddy.functions.columns import window_bounds
 from eddy.operators import joins, ranking, windows
 from eddy.sources.landing import parse_behavior_lines
 from eddy.sources.tables import not_null, read_table, records
+from eddy.streaming.runner import work_dir
 
 HOUR = "1 hour"
 FIVE_MINUTES = "5 minutes"
@@ -115,6 +116,35 @@ def unique_visitors_approx(spark: SparkSession, base: str, rsd: float = 0.01) ->
     )
 
 
+# --- conversion ---------------------------------------------------------------
+
+
+def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Users per item who viewed it, then put it in the cart, then bought it.
+
+    Each step is the user's earliest one at or after the step before.  Only
+    the earliest view, cart and buy times of (item, user) are kept, so a
+    popular item spreads over its users, and all joins share one shuffle key.
+    """
+    pair = ["item_id", "user_id"]
+    events = not_null(behavior(spark, base).select(*pair, "behavior", "ts"), "user_id", "ts")
+
+    def step(name: str) -> DataFrame:
+        return events.where(F.col("behavior") == name).select(*pair, F.col("ts").alias("step_ts"))
+
+    def then(reached: DataFrame, before: str, name: str) -> DataFrame:
+        later = reached.join(step(name).distinct(), pair).where(F.col("step_ts") >= F.col(before))
+        return later.groupBy(*pair).agg(F.min("step_ts").alias(name))
+
+    views = step("pv").groupBy(*pair).agg(F.min("step_ts").alias("pv"))
+    carts = then(views, "pv", "cart")
+    buys = then(carts, "cart", "buy")
+    users = views.join(carts, pair, "left").join(buys, pair, "left")
+    return users.groupBy("item_id").agg(
+        F.count("pv").alias("viewers"), F.count("cart").alias("carters"), F.count("buy").alias("buyers")
+    )
+
+
 # --- skew-safe counts ----------------------------------------------------------
 
 
@@ -163,33 +193,35 @@ def interval_join(spark: SparkSession, base: str) -> DataFrame:
 # --- landing files -----------------------------------------------------------
 
 
-def behavior_csv_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Typed behaviour rows parsed from the landing lines (invalid lines are
-    quarantined by :func:`parse_behavior_lines`)."""
-    rows, _ = parse_behavior_lines(read_table(spark, base, "behavior_lines"))
-    return rows
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Write each table as Parquet under ``folder``, which must be new to it."""
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
 
 
-def hot_items_job(spark: SparkSession, base: str) -> DataFrame:
-    """Landing CSV lines to the top three items per sliding hour.
+def ingest_behavior_lines(lines: DataFrame, folder: str) -> None:
+    """Landing lines to two tables under ``folder``: typed rows in
+    ``behavior`` and every other line, unchanged, in ``quarantine``."""
+    rows, quarantine = parse_behavior_lines(lines)
+    write_tables(folder, behavior=rows, quarantine=quarantine)
 
-    Each valid line is one record, so a repeated line counts twice: rows are
-    told apart by ``line_id``.
-    """
-    rows, _ = parse_behavior_lines(read_table(spark, base, "behavior_lines"))
-    events = rows.where(F.col("ts").isNotNull()).select(F.col("line_id").alias("seq"), "item_id", "ts")
-    return top_items(events)
 
+def behavior_csv_scan(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Typed behaviour rows of the landing lines, read back from their table."""
+    folder = folder or work_dir(spark, "behavior-lines")
+    ingest_behavior_lines(read_table(spark, base, "behavior_lines"), folder)
+    return spark.read.parquet(f"{folder}/behavior")
 
-def run_hot_items_job(
-    spark: SparkSession, base: str, out_dir: str, n: int = 3
-) -> dict[str, str]:
-    """Write the ranked rows and the quarantined lines as Parquet tables under
-    ``out_dir``; returns the paths written."""
-    rows, quarantine = parse_behavior_lines(read_table(spark, base, "behavior_lines"))
-    events = rows.where(F.col("ts").isNotNull()).select(F.col("line_id").alias("seq"), "item_id", "ts")
-    paths = {"ranked": f"{out_dir}/hot_items", "quarantine": f"{out_dir}/quarantine"}
-    top_items(events, n).write.mode("overwrite").parquet(paths["ranked"])
-    quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
 
+def hot_items_job(spark: SparkSession, base: str, folder: str | None = None, n: int = 3) -> DataFrame:
+    """Landing CSV lines to a table of the top ``n`` items per sliding hour.
+
+    Each valid line is one record, so a repeated line counts twice: rows are
+    told apart by ``line_id``.  Under ``folder`` the job leaves the ranking
+    in ``hot_items`` and the lines it could not read in ``quarantine``.
+    """
+    folder = folder or work_dir(spark, "hot-items")
+    rows, quarantine = parse_behavior_lines(read_table(spark, base, "behavior_lines"))
+    events = rows.select(F.col("line_id").alias("seq"), "item_id", "ts")
+    write_tables(folder, hot_items=top_items(events, n), quarantine=quarantine)
+    return spark.read.parquet(f"{folder}/hot_items")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.functions.columns import bucket_of
+from eddy.functions.columns import bucket_of, window_bounds
 from eddy.functions.prefix import Running, running_aggregate
 from eddy.operators import joins, patterns, timers
 from eddy.sources.tables import read_table, records
@@ -60,11 +60,15 @@ def salted_sum(spark: SparkSession, base: str, salts: int = 4) -> DataFrame:
     return salted_totals(r, "channel", "amount_cents", salts)
 
 
-def salted_periodic_reports(df: DataFrame, salts: int = 4, delay: str = "10 seconds") -> DataFrame:
+def salted_periodic_reports(
+    df: DataFrame, salts: int = 4, delay: str = "10 seconds", spread: Column | None = None
+) -> DataFrame:
     """Per (channel, salt): the cumulative amount reported ``delay`` after the
     record that armed the salt's timer.  Output: channel, salt,
-    ``report_ts``, ``total``."""
-    salted = df.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int"))
+    ``report_ts``, ``total``.  The salt is ``spread`` (a hash of ``seq``
+    unless given) modulo ``salts``."""
+    spread = F.xxhash64("seq") if spread is None else spread
+    salted = df.withColumn("salt", F.pmod(spread, F.lit(salts)).cast("int"))
     return timers.periodic_reports(
         salted, ["channel", "salt"], [T.StringType(), T.IntegerType()], "ts", "seq", delay, value="amount_cents"
     ).select("channel", "salt", "report_ts", "total")
@@ -82,6 +86,14 @@ def salted_periodic_sum(spark: SparkSession, base: str, salts: int = 4) -> DataF
     return channel_totals_from_reports(salted_periodic_reports(r, salts))
 
 
+def salted_periodic_sum_reports(spark: SparkSession, base: str, run: int = 100) -> DataFrame:
+    """Every report behind the periodic channel totals, with runs of ``run``
+    consecutive receipts dealt to the salts in turn."""
+    r = receipts(spark, base).select("seq", "channel", "amount_cents", "ts")
+    reports = salted_periodic_reports(r, spread=F.floor(F.col("seq") / run))
+    return reports.withColumnRenamed("total", "cumulative_cents")
+
+
 # --- joins -------------------------------------------------------------------------
 
 
@@ -138,3 +150,58 @@ def reconcile_payments(pays: DataFrame, rec: DataFrame, timeout: str = "5 second
 def reconcile_streams(spark: SparkSession, base: str) -> DataFrame:
     """Payments reconciled one to one with provider receipts within 5 s."""
     return reconcile_payments(payments(spark, base), receipts(spark, base))
+
+
+def settlement_report(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts and their amounts per UTC day and channel, in all and as far
+    as they reconcile with the shop's payments."""
+    matched = reconcile_streams(spark, base).where("status = 'matched'").select(F.col("receipt_seq").alias("seq"))
+    rec = receipts(spark, base).join(matched.withColumn("matched", F.lit(1)), "seq", "left")
+    day = F.date_from_unix_date(bucket_of("ts", "24 hours").cast("int"))
+    cents = F.when(F.col("matched") == 1, F.col("amount_cents")).otherwise(0)
+    return rec.groupBy(day.alias("day"), "channel").agg(
+        F.count("*").alias("receipt_count"), F.sum("amount_cents").alias("total_cents"),
+        F.count("matched").alias("matched_count"), F.sum(cents).alias("matched_cents"),
+    )
+
+
+def waiting_changes(side: DataFrame, other: DataFrame, name: str, limit: str) -> DataFrame:
+    """Changes (minute_start, waiting_name, overdue_name, seen) in the number
+    of records of ``side`` without a partner in ``other``.
+
+    A record counts from the minute of its time, or of its time plus
+    ``limit`` to be overdue, up to the minute in which its partner comes.
+    """
+    partner = other.groupBy("tx_id").agg(F.min("ts").alias("partner_ts"))
+    rows = side.join(partner, "tx_id", "left")
+    late = F.col("ts") + F.expr(f"INTERVAL {limit}")
+
+    def change(at: Column, waiting: int, overdue: int, seen: int) -> Column:
+        fields = {f"waiting_{name}": waiting, f"overdue_{name}": overdue, "seen": seen}
+        return F.struct(at.alias("at"), *[F.lit(v).alias(k) for k, v in fields.items()])
+
+    came = F.col("partner_ts")
+    ends = [F.when(came.isNotNull(), F.greatest(came, start)) for start in (F.col("ts"), late)]
+    changes = F.array(change(F.col("ts"), 1, 0, 1), change(late, 0, 1, 0), change(ends[0], -1, 0, 0), change(ends[1], 0, -1, 0))
+    return rows.select(F.explode(changes).alias("c")).select("c.*").where("at IS NOT NULL")
+
+
+def reconcile_backlog(spark: SparkSession, base: str, limit: str = "5 seconds") -> DataFrame:
+    """Payments and receipts still without their other side at the end of
+    each minute that has any, and how many of them for longer than ``limit``.
+
+    Changes are summed per minute first; the running sum then goes over one
+    row per minute of the time covered, however many records there are.
+    """
+    pays, rec = payments(spark, base).select("tx_id", "ts"), receipts(spark, base).select("tx_id", "ts")
+    changes = waiting_changes(pays, rec, "payments", limit).unionByName(
+        waiting_changes(rec, pays, "receipts", limit), allowMissingColumns=True
+    )
+    start, end = window_bounds("at", "1 minute")
+    counts = ["waiting_payments", "waiting_receipts", "overdue_payments", "overdue_receipts"]
+    minutes = changes.groupBy(start.alias("minute_start"), end.alias("minute_end")).agg(
+        F.sum("seen").alias("seen"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]
+    )
+    so_far = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
+    totals = minutes.select("minute_start", "minute_end", "seen", *[F.sum(c).over(so_far).alias(c) for c in counts])
+    return totals.where("seen > 0").drop("seen")

@@ -49,12 +49,6 @@ def sensor_lines(spark: SparkSession, base: str, unit: str = "s") -> tuple[DataF
     return parse_key_time_lines(topic(spark, base, SENSOR_LINES), unit)
 
 
-def line_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed ``(seq, sensor_id, ts)`` rows from 'key time' lines."""
-    parsed, _ = sensor_lines(spark, base)
-    return parsed
-
-
 def keyed_lines_window_count(spark: SparkSession, base: str) -> DataFrame:
     """Per-key counts in 5 s event-time windows with 5 s of disorder, the
     watermark advancing with the highest time among earlier log records."""

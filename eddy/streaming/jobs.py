@@ -21,7 +21,7 @@ from eddy.functions.columns import space_words
 from eddy.plans import delivery, sensors
 from eddy.sinks import jdbc
 from eddy.sinks.keyed import BatchLog
-from eddy.sources.landing import parse_behavior_lines
+from eddy.sources.landing import parse_behavior_lines, parse_key_time_lines
 from eddy.sources.tables import BEHAVIOR_LINES, not_null
 from eddy.streaming.runner import folder_exists, run_until_drained, stateful, table_stream, work_dir
 
@@ -270,7 +270,46 @@ def rolling_argmax_stream(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# --- 'key time' lines of a topic ---------------------------------------------------------
+
+
+def ingest_lines(lines: DataFrame, folder: str, stamp: bool = False, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Append typed rows to ``folder/rows`` and malformed records, unchanged,
+    to ``folder/malformed``.
+
+    With ``stamp`` each row gets ``proc_ts``, the clock time at which its
+    batch was taken in.  Spark logs that time with the batch, so a batch
+    repeated after a restart keeps it.  Calling this again with the same
+    folder resumes where the last run stopped.
+    """
+    rows, malformed = parse_key_time_lines(lines)
+    if stamp:
+        rows = rows.withColumn("proc_ts", F.current_timestamp())
+    outputs = {"rows": rows, "malformed": malformed}
+    return [start_append(df, f"{folder}/{name}", f"{folder}/checkpoint-{name}", trigger) for name, df in outputs.items()]
+
+
+def _ingested(spark: SparkSession, base: str, folder: str, stamp: bool) -> DataFrame:
+    lines = table_stream(spark, base, "topic_records").where(F.col("topic") == "sensor-lines")
+    for query in ingest_lines(lines, folder, stamp):
+        run_until_drained(query)
+    return spark.read.parquet(f"{folder}/rows")
+
+
+def line_stream_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Typed rows of the sensor lines, read as a text stream."""
+    return _ingested(spark, base, folder or work_dir(spark, "sensor-lines"), stamp=False)
+
+
+def arrival_stamped_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Typed rows of the sensor lines with the clock time of their arrival."""
+    return _ingested(spark, base, folder or work_dir(spark, "stamped-lines"), stamp=True)
+
+
 # --- windows emitted once when they close --------------------------------------------
+#
+# Each job keeps its state, checkpoint and output under ``folder``; run again
+# with the same folder, it goes on with the files that came since.
 
 
 def _closer_run(spark: SparkSession, stream: DataFrame, closer, checkpoint: str) -> None:
@@ -279,7 +318,7 @@ def _closer_run(spark: SparkSession, stream: DataFrame, closer, checkpoint: str)
     closer.flush()
 
 
-def hot_items_topn_stream(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+def hot_items_topn_stream(spark: SparkSession, base: str, folder: str | None = None, n: int = 3) -> DataFrame:
     """Top three items per sliding hour from the clickstream read as a stream;
     a record counts only in windows still open when it arrives, and each
     window's ranking is emitted once, 200 ms of event time after it ends."""
@@ -304,14 +343,14 @@ def hot_items_topn_stream(spark: SparkSession, base: str, n: int = 3) -> DataFra
         ranked = ranking.top_n(counts, "window_end", "item_id", "item_count", n)
         return ranked.select("window_end", "item_id", "item_count", F.col("rank").cast("int").alias("rank"))
 
-    out = work_dir(spark, "hot-items-stream")
+    out = folder or work_dir(spark, "hot-items-stream")
     closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish, close_delay=200_000)
     stream = table_stream(spark, base, "user_behavior").select("seq", "item_id", "ts")
     _closer_run(spark, stream, closer, f"{out}/checkpoint")
     return closer.output()
 
 
-def unique_visitors_stream(spark: SparkSession, base: str) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Distinct page-viewing users per hour from the clickstream as a stream;
     each hour is emitted once it closes, rows too late for it ignored."""
     from eddy.functions.columns import window_bounds
@@ -328,14 +367,14 @@ def unique_visitors_stream(spark: SparkSession, base: str) -> DataFrame:
         users = partials.select("window_start", "window_end", "user_id").distinct()
         return users.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("uv"))
 
-    out = work_dir(spark, "uv-stream")
+    out = folder or work_dir(spark, "uv-stream")
     closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish)
     stream = table_stream(spark, base, "user_behavior").select("seq", "user_id", "behavior", "ts")
     _closer_run(spark, stream, closer, f"{out}/checkpoint")
     return closer.output()
 
 
-def late_window_split_stream(spark: SparkSession, base: str) -> DataFrame:
+def late_window_split_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Five-second window counts per sensor from the reading stream in
     arrival order; readings whose window had closed go to a late table."""
     from eddy.functions.columns import bucket_of, window_bounds
@@ -358,7 +397,7 @@ def late_window_split_stream(spark: SparkSession, base: str) -> DataFrame:
             F.sum("n").cast("long").alias("reading_count")
         )
 
-    out = work_dir(spark, "late-window-stream")
+    out = folder or work_dir(spark, "late-window-stream")
     closer = WindowCloser(
         spark, f"{out}/state", "proc_ts", contribute, finish,
         order_bucket=lambda c: bucket_of(c, "1 second"), side=late_rows,
@@ -368,18 +407,53 @@ def late_window_split_stream(spark: SparkSession, base: str) -> DataFrame:
     return closer.output()
 
 
+def sensor_stats_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Count, lowest, highest and mean temperature per sensor and five
+    seconds from the reading stream in arrival order.  A window waits five
+    seconds of event time for late readings and is then written once; later
+    ones go to a side table."""
+    from eddy.functions.columns import bucket_of, window_bounds
+    from eddy.streaming.closing import WindowCloser
+
+    window = ["sensor_id", "window_start", "window_end"]
+    start, end = window_bounds("ts", "5 seconds")
+    late = F.coalesce(F.col("_m") >= F.unix_micros(end) + micros_of("5 seconds"), F.lit(False))
+
+    def contribute(records: DataFrame) -> DataFrame:
+        on_time = records.where(~late).groupBy("sensor_id", start.alias("window_start"), end.alias("window_end"))
+        t = "temperature"
+        return on_time.agg(F.count(t).alias("n"), F.min(t).alias("low"), F.max(t).alias("high"), F.sum(t).alias("total"))
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*window).agg(
+            F.sum("n").alias("reading_count"), F.min("low").alias("min_temp"), F.max("high").alias("max_temp"),
+            (F.sum("total") / F.sum("n")).alias("avg_temp"),
+        )
+
+    def late_rows(records: DataFrame) -> DataFrame:
+        return records.where(late).select("seq", "sensor_id", "temperature", "ts", "proc_ts")
+
+    out = folder or work_dir(spark, "sensor-stats")
+    closer = WindowCloser(
+        spark, f"{out}/state", "proc_ts", contribute, finish, close_delay="5 seconds",
+        order_bucket=lambda c: bucket_of(c, "1 second"), side=late_rows,
+    )
+    stream = not_null(table_stream(spark, base, "sensor_readings"), "sensor_id", "ts", "temperature")
+    _closer_run(spark, stream, closer, f"{out}/checkpoint")
+    return closer.output()
+
+
 def micros_of(duration: str) -> int:
     from eddy.functions.columns import micros
 
     return micros(duration)
 
 
-def keyed_lines_window_stream(spark: SparkSession, base: str) -> DataFrame:
+def keyed_lines_window_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """'key time' lines of the sensor-lines topic read as a stream, counted
     per key in 5 s event-time windows with 5 s of disorder; malformed lines
     go to a side table, and each window is emitted once it closes."""
     from eddy.functions.columns import window_bounds
-    from eddy.sources.landing import parse_key_time_lines
     from eddy.streaming.closing import WindowCloser
 
     def contribute(records: DataFrame) -> DataFrame:
@@ -393,7 +467,7 @@ def keyed_lines_window_stream(spark: SparkSession, base: str) -> DataFrame:
             F.sum("n").cast("long").alias("line_count")
         )
 
-    out = work_dir(spark, "keyed-lines-stream")
+    out = folder or work_dir(spark, "keyed-lines-stream")
     closer = WindowCloser(spark, f"{out}/state", "seq", contribute, finish, close_delay=5_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
