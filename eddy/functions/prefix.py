@@ -34,8 +34,9 @@ class Running:
     """One running aggregate: ``kind`` of ``value`` written to ``name``.
 
     kind is ``sum``, ``count``, ``max``, ``min``, ``first`` (the value of the
-    first row in order) or ``sum_before`` / ``count_before`` (over earlier
-    rows only, this row excluded).
+    first row in order), ``previous`` (the value of the row before) or
+    ``sum_before`` / ``count_before`` (over earlier rows only, this row
+    excluded).
     """
 
     name: str
@@ -54,6 +55,8 @@ def _in_bucket(kind: str, v: Column, w_incl, w_excl) -> Column:
         return F.min(v).over(w_incl)
     if kind == "first":
         return F.first(F.struct(v.alias("v"))).over(w_incl)
+    if kind == "previous":
+        return F.last(F.struct(v.alias("v"))).over(w_excl)
     if kind == "sum_before":
         return F.sum(v).over(w_excl)
     if kind == "count_before":
@@ -74,6 +77,8 @@ def _bucket_total(kind: str, v: Column, order_struct: Column, inclusive: str) ->
         return F.min(v)
     if kind == "first":
         return F.min_by(F.struct(v.alias("v")), order_struct)
+    if kind == "previous":
+        return F.max_by(F.struct(v.alias("v")), order_struct)
     raise ValueError(kind)
 
 
@@ -86,6 +91,8 @@ def _carry(kind: str, total: str, w_prev) -> Column:
         return F.min(total).over(w_prev)
     if kind == "first":
         return F.first(total, ignorenulls=True).over(w_prev)
+    if kind == "previous":
+        return F.last(total, ignorenulls=True).over(w_prev)
     raise ValueError(kind)
 
 
@@ -101,6 +108,8 @@ def _combine(kind: str, carried: Column, inside: Column) -> Column:
         return F.least(carried, inside)
     if kind == "first":
         return F.coalesce(carried, inside).getField("v")
+    if kind == "previous":
+        return F.coalesce(inside, carried).getField("v")
     raise ValueError(kind)
 
 

@@ -1,10 +1,11 @@
-"""Keyed state and timers, as ordered keyed scans.
-
-Each operator is a small per-key state machine (see
-:mod:`eddy.functions.scan`).  Timer rule shared by all of them: a timer at
-``T`` fires after every row with time ``<= T`` and before any later row; at
-the end of input every pending timer fires.  Times inside the machines are
-epoch microseconds.
+"""Keyed state and timers.
+
+Timer rule shared by all operators: a timer at ``T`` fires after every row
+with time ``<= T`` and before any later row; at the end of input every pending
+timer fires.  The batch operators give each row the timer that covers it (see
+:mod:`eddy.functions.deadlines`) and group by it; reconciliation scans each
+key in order (:mod:`eddy.functions.scan`).  The small state machines serve the
+streaming jobs.  Times inside the machines are epoch microseconds.
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.functions.columns import micros
+from eddy.functions.columns import bucket_of, micros
+from eddy.functions.deadlines import with_deadline
+from eddy.functions.prefix import Running, running_aggregate
 from eddy.functions.scan import ordered_scan
 
+# Width of the time buckets that split a key's history.
+HISTORY_BUCKET = "1 minute"
+
 
 # --- rising trend -------------------------------------------------------------
 
@@ -67,12 +73,22 @@ def rising_trend_alerts(
 ) -> DataFrame:
     """Alert ``interval`` after a rise that no fall cancelled.
 
-    Output: key, ``alert_ts``."""
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("_alert", T.LongType())])
-    prepared = df.select(key, seq, F.unix_micros(time).alias("_t"), F.col(value).alias("_v"))
-    iv = micros(interval)
-    out = ordered_scan(prepared, [key], ["_t", seq], ["_t", "_v"], lambda: RisingTrend(iv), schema)
-    return out.select(key, F.timestamp_micros("_alert").alias("alert_ts"))
+    A fall leaves no timer running, so the stretch from one fall to the next
+    is worked on by itself.  Output: key, ``alert_ts``."""
+    now, before = F.col(value), F.col("_before")
+    bucket = bucket_of(time, HISTORY_BUCKET)
+    moves = running_aggregate(
+        df.select(key, seq, time, value), [key], [time, seq], bucket, [Running("_before", "previous", value)]
+    )
+    moves = moves.withColumn("_fall", (now < before) & ~F.isnan(before)).where(F.col("_fall") | ((now > before) & ~F.isnan(now)))
+    runs = running_aggregate(
+        moves.select(key, seq, time, "_fall"), [key], [time, seq], bucket,
+        [Running("_run", "count_before", F.when(F.col("_fall"), 1))],
+    )
+    timers = with_deadline(runs.select(key, "_run", time, "_fall"), [key, "_run"], time, interval)
+    # The fall that ends a run is either under a timer, which it cancels, or alone.
+    fired = timers.groupBy(key, "_run", "deadline_us").agg(F.bool_or("_fall").alias("_fall")).where("NOT _fall")
+    return fired.select(key, F.timestamp_micros("deadline_us").alias("alert_ts"))
 
 
 # --- periodic cumulative report -------------------------------------------------
@@ -120,33 +136,22 @@ class PeriodicReport:
 
 
 def periodic_reports(
-    df: DataFrame,
-    keys: list[str],
-    key_types: list[T.DataType],
-    time: str,
-    seq: str,
-    delay: str | int = "10 seconds",
-    value: str | None = None,
+    df: DataFrame, keys: list[str], time: str, delay: str | int = "10 seconds", value: str | None = None
 ) -> DataFrame:
     """Cumulative per-key reports ``delay`` after the row that armed the timer.
 
     Output: keys, ``report_ts``, ``row_count`` (rows with time <= report
     time) and ``total`` (sum of ``value`` over them, 0 without ``value``).
     """
-    fields = [T.StructField(k, t) for k, t in zip(keys, key_types)]
-    schema = T.StructType(
-        fields
-        + [
-            T.StructField("_report", T.LongType()),
-            T.StructField("row_count", T.LongType()),
-            T.StructField("total", T.LongType()),
-        ]
+    v = F.coalesce(F.col(value).try_cast("long"), F.lit(0)) if value else F.lit(0)
+    timers = with_deadline(df.select(*keys, time, v.alias("_v")), keys, time, delay)
+    reports = timers.groupBy(*keys, F.timestamp_micros("deadline_us").alias("report_ts")).agg(
+        F.count("*").alias("_rows"), F.sum("_v").alias("_sum")
+    )
+    sums = [Running("row_count", "sum", "_rows"), Running("total", "sum", "_sum")]
+    return running_aggregate(reports, keys, ["report_ts"], bucket_of("report_ts", "1 hour"), sums).select(
+        *keys, "report_ts", F.col("row_count").cast("long").alias("row_count"), F.col("total").cast("long").alias("total")
     )
-    v = F.col(value) if value else F.lit(None).cast("long")
-    prepared = df.select(*keys, seq, F.unix_micros(time).alias("_t"), v.alias("_v"))
-    d = micros(delay)
-    out = ordered_scan(prepared, keys, ["_t", seq], ["_t", "_v"], lambda: PeriodicReport(d), schema)
-    return out.select(*keys, F.timestamp_micros("_report").alias("report_ts"), "row_count", "total")
 
 
 # --- order timeout with keyed state -------------------------------------------
@@ -200,19 +205,21 @@ def order_timeouts(
 ) -> DataFrame:
     """Paid and timed-out orders from an order event log.
 
-    Output: ``seq`` (of the pay or the create), key, ``status``, ``event_ts``."""
-    schema = T.StructType(
-        [
-            T.StructField("seq", T.LongType()),
-            T.StructField(key, T.LongType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("_event", T.LongType()),
-        ]
+    Only creations up to the order's first payment can time out.  Output:
+    ``seq`` (of the pay or the create), key, ``status``, ``event_ts``."""
+    at = F.struct(F.col(time).alias("t"), F.col(seq).alias("s"))
+    events = df.select(key, F.col(seq).alias("seq"), F.col(time).alias("event_ts"), F.col(kind).alias("_kind"), at.alias("_at"))
+    pays, creates = events.where("_kind = 'pay'"), events.where("_kind = 'create'")
+    first_pay = pays.groupBy(key).agg(F.min("_at").alias("_paid"))
+    unpaid = creates.join(first_pay, key, "left").where("_paid IS NULL OR _at < _paid").select(key, "_at", F.lit(False).alias("_pay"))
+    both = unpaid.unionByName(first_pay.select(key, F.col("_paid").alias("_at"), F.lit(True).alias("_pay")))
+    timers = with_deadline(both.withColumn("_t0", F.col("_at.t")), [key], "_t0", timeout)
+    # A payment is either under a timer, which it cancels, or alone.
+    late = timers.groupBy(key, "deadline_us").agg(F.min("_at").alias("_first"), F.bool_or("_pay").alias("_pay"))
+    late = late.where("NOT _pay").select(
+        F.col("_first.s").alias("seq"), key, F.lit("timeout").alias("status"), F.timestamp_micros("deadline_us").alias("event_ts")
     )
-    prepared = df.select(key, F.col(seq).alias("_s"), F.unix_micros(time).alias("_t"), F.col(kind).alias("_k"))
-    to = micros(timeout)
-    out = ordered_scan(prepared, [key], ["_t", "_s"], ["_t", "_s", "_k"], lambda: OrderTimeout(to), schema)
-    return out.select("seq", key, "status", F.timestamp_micros("_event").alias("event_ts"))
+    return pays.select("seq", key, F.lit("paid").alias("status"), "event_ts").unionByName(late)
 
 
 # --- two-sided reconciliation ------------------------------------------------------

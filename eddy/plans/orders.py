@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eddy.functions.columns import bucket_of, window_bounds
 from eddy.functions.prefix import Running, running_aggregate
@@ -70,7 +69,7 @@ def salted_periodic_reports(
     spread = F.xxhash64("seq") if spread is None else spread
     salted = df.withColumn("salt", F.pmod(spread, F.lit(salts)).cast("int"))
     return timers.periodic_reports(
-        salted, ["channel", "salt"], [T.StringType(), T.IntegerType()], "ts", "seq", delay, value="amount_cents"
+        salted, ["channel", "salt"], "ts", delay, value="amount_cents"
     ).select("channel", "salt", "report_ts", "total")
 
 

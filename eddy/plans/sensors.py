@@ -12,7 +12,6 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eddy.functions.asof import asof_last
 from eddy.functions.columns import bucket_of, double_text, micros, plus, window_bounds
@@ -335,7 +334,7 @@ def periodic_cumulative_count(spark: SparkSession, base: str, delay: str = "10 s
     """Total readings per sensor, reported ``delay`` after the reading that
     armed the timer."""
     df = clean_readings(spark, base, "sensor_id", "ts")
-    out = timers.periodic_reports(df, ["sensor_id"], [T.StringType()], "ts", "seq", delay)
+    out = timers.periodic_reports(df, ["sensor_id"], "ts", delay)
     return out.select("sensor_id", "report_ts", F.col("row_count").alias("reading_count"))
 
 

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from eddy.functions.asof import following_within
 from eddy.functions.columns import bucket_of
@@ -102,7 +101,7 @@ def test_rising_trend_timer_cancelled_by_fall(spark):
 
 def test_periodic_reports_are_cumulative(spark):
     df = readings_df(spark, [("s", 1.0, t, t) for t in (1, 5, 11, 12, 30)])
-    out = timers.periodic_reports(df, ["sensor_id"], [StringType()], "ts", "seq")
+    out = timers.periodic_reports(df, ["sensor_id"], "ts")
     assert sorted((secs(r["report_ts"]), r["row_count"]) for r in out.collect()) == [(11.0, 3), (22.0, 4), (40.0, 5)]
 
 
