@@ -10,13 +10,12 @@ streaming jobs.  Times inside the machines are epoch microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eddy.functions.columns import bucket_of, micros
 from eddy.functions.deadlines import with_deadline
-from eddy.functions.prefix import Running, running_aggregate
 from eddy.functions.scan import ordered_scan
 
 # Width of the time buckets that split a key's history.
@@ -68,24 +67,45 @@ class RisingTrend:
         return self.timer
 
 
+def _fell(now: str, before: str) -> Column:
+    """Whether a value is below the one before it; not-a-number is neither."""
+    return F.coalesce((F.col(now) < F.col(before)) & ~F.isnan(before), F.lit(False))
+
+
+def falls_and_rises(df: DataFrame, key: str, time: str, value: str, seq: str) -> DataFrame:
+    """Rows whose value differs from the key's row before: key, time,
+    ``_fall``, and ``_run``, the number of falls before the row.
+
+    Falls are counted inside time buckets; one row per key and bucket carries
+    the last value and the count on to later buckets.
+    """
+    order = Window.partitionBy(key, "_bucket").orderBy(time, seq)
+    rows = df.select(key, seq, time, F.col(value).alias("_now"), bucket_of(time, HISTORY_BUCKET).alias("_bucket"))
+    rows = rows.withColumn("_inside", F.lag("_now").over(order))
+    rows = rows.withColumn("_falls", F.sum(_fell("_now", "_inside").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    at, buckets = F.struct(time, seq), Window.partitionBy(key).orderBy("_bucket")
+    carried = rows.groupBy(key, "_bucket").agg(
+        F.min_by("_now", at).alias("_first"), F.max_by("_now", at).alias("_last"), F.max("_falls").alias("_own")
+    )
+    carried = carried.withColumn("_carried", F.lag("_last").over(buckets))
+    carried = carried.withColumn("_edge", _fell("_first", "_carried").cast("long"))
+    earlier = F.sum(F.col("_own") + F.col("_edge")).over(buckets.rowsBetween(Window.unboundedPreceding, -1))
+    carried = carried.select(key, "_bucket", "_carried", (F.coalesce(earlier, F.lit(0)) + F.col("_edge")).alias("_earlier"))
+    rows = rows.join(carried, [key, "_bucket"]).withColumn("_before", F.coalesce("_inside", "_carried"))
+    rows = rows.withColumn("_fall", _fell("_now", "_before"))
+    rise = (F.col("_now") > F.col("_before")) & ~F.isnan("_now")
+    run = F.col("_earlier") + F.col("_falls") - F.col("_fall").cast("long")
+    return rows.where(F.col("_fall") | rise).select(key, time, "_fall", run.alias("_run"))
+
+
 def rising_trend_alerts(
     df: DataFrame, key: str, time: str, value: str, seq: str, interval: str | int = "1 second"
 ) -> DataFrame:
     """Alert ``interval`` after a rise that no fall cancelled.
 
-    A fall leaves no timer running, so the stretch from one fall to the next
-    is worked on by itself.  Output: key, ``alert_ts``."""
-    now, before = F.col(value), F.col("_before")
-    bucket = bucket_of(time, HISTORY_BUCKET)
-    moves = running_aggregate(
-        df.select(key, seq, time, value), [key], [time, seq], bucket, [Running("_before", "previous", value)]
-    )
-    moves = moves.withColumn("_fall", (now < before) & ~F.isnan(before)).where(F.col("_fall") | ((now > before) & ~F.isnan(now)))
-    runs = running_aggregate(
-        moves.select(key, seq, time, "_fall"), [key], [time, seq], bucket,
-        [Running("_run", "count_before", F.when(F.col("_fall"), 1))],
-    )
-    timers = with_deadline(runs.select(key, "_run", time, "_fall"), [key, "_run"], time, interval)
+    A fall leaves no timer running, so the rows from one fall to the next are
+    worked on by themselves.  Output: key, ``alert_ts``."""
+    timers = with_deadline(falls_and_rises(df, key, time, value, seq), [key, "_run"], time, interval)
     # The fall that ends a run is either under a timer, which it cancels, or alone.
     fired = timers.groupBy(key, "_run", "deadline_us").agg(F.bool_or("_fall").alias("_fall")).where("NOT _fall")
     return fired.select(key, F.timestamp_micros("deadline_us").alias("alert_ts"))
@@ -148,9 +168,10 @@ def periodic_reports(
     reports = timers.groupBy(*keys, F.timestamp_micros("deadline_us").alias("report_ts")).agg(
         F.count("*").alias("_rows"), F.sum("_v").alias("_sum")
     )
-    sums = [Running("row_count", "sum", "_rows"), Running("total", "sum", "_sum")]
-    return running_aggregate(reports, keys, ["report_ts"], bucket_of("report_ts", "1 hour"), sums).select(
-        *keys, "report_ts", F.col("row_count").cast("long").alias("row_count"), F.col("total").cast("long").alias("total")
+    # At most one report per key and delay, however many rows there are.
+    so_far = Window.partitionBy(*keys).orderBy("report_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return reports.select(
+        *keys, "report_ts", F.sum("_rows").over(so_far).alias("row_count"), F.sum("_sum").over(so_far).alias("total")
     )
 
 

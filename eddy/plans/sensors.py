@@ -224,23 +224,13 @@ def retract_changelog(spark: SparkSession, base: str) -> DataFrame:
             Running("_sum_before", "sum_before", "temperature"),
         ],
     )
-    adds = run.select(
-        "sensor_id", "seq", "_n", F.lit(True).alias("is_add"), (F.col("_sum") / F.col("_n")).alias("avg_temperature")
-    )
-    withdraws = run.where(F.col("_n") > 1).select(
-        "sensor_id",
-        "seq",
-        "_n",
-        F.lit(False).alias("is_add"),
-        (F.col("_sum_before") / (F.col("_n") - 1)).alias("avg_temperature"),
-    )
-    # Reading k (k >= 2) yields change 2k-2 (withdraw) and 2k-1 (add).
-    change = F.when(F.col("_n") == 1, F.lit(1)).otherwise(
-        F.col("_n") * 2 - F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(2))
-    )
-    return adds.unionByName(withdraws).select(
-        "sensor_id", "seq", change.cast("long").alias("change_no"), "is_add", "avg_temperature"
-    )
+    n = F.col("_n")
+    # Reading k yields change 2k-2, which withdraws the mean before it, and
+    # change 2k-1, which adds the new one; the first reading only adds, as 1.
+    add = F.struct((2 * n - 1).alias("change_no"), F.lit(True).alias("is_add"), (F.col("_sum") / n).alias("avg_temperature"))
+    withdraw = F.struct((2 * n - 2).alias("change_no"), F.lit(False).alias("is_add"), F.try_divide("_sum_before", n - 1).alias("avg_temperature"))
+    changes = F.when(n > 1, F.array(withdraw, add)).otherwise(F.array(add))
+    return run.select("sensor_id", "seq", F.inline(changes))
 
 
 # --- follow-ups ------------------------------------------------------------------
