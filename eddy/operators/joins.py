@@ -29,7 +29,8 @@ def interval_join(
     ``left_time + lower <= right_time <= left_time + upper`` (both bounds
     inclusive; ``lower`` may be negative, e.g. ``"-10 minutes"``).
 
-    Column names of the two sides other than ``keys`` must differ.
+    Column names of the two sides other than ``keys`` must differ.  Both
+    sides may be streams with watermarks on their times.
     """
     lo, hi = _signed_micros(lower), _signed_micros(upper)
     if hi < lo:
@@ -44,10 +45,9 @@ def interval_join(
     right_b = right.withColumn("_bucket", F.explode(F.sequence(first, last)))
     left_b = left.withColumn("_bucket", lb)
     cond = [left_b[k] == right_b[k] for k in keys] + [left_b["_bucket"] == right_b["_bucket"]]
-    lt = F.unix_micros(left_b[left_time])
-    rt = F.unix_micros(right_b[right_time])
-    cond.append(rt >= lt + F.lit(lo))
-    cond.append(rt <= lt + F.lit(hi))
+    # Bounds on the time columns themselves let a stream expire its join state.
+    cond.append(right_b[right_time] >= left_b[left_time] + F.expr(f"INTERVAL '{lo}' MICROSECOND"))
+    cond.append(right_b[right_time] <= left_b[left_time] + F.expr(f"INTERVAL '{hi}' MICROSECOND"))
     joined = left_b.join(right_b, on=cond, how="inner")
     out_cols = [left_b[k] for k in keys]
     out_cols += [left_b[c] for c in left.columns if c not in keys]

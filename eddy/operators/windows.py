@@ -22,15 +22,16 @@ def tumbling(
     """Aggregate ``aggs`` per ``keys`` and tumbling window of ``size`` over ``time``.
 
     Output columns: keys, ``window_start``, ``window_end``, then the aggregates.
-    Built on a plain grouped aggregate, so Spark combines partial results on
-    the map side before the shuffle.
+    Rows without a time are left out.  On a stream with a watermark on
+    ``time``, each window is written once it has closed.
     """
-    start, end = window_bounds(time, size)
-    return (
-        df.withColumn("window_start", start)
-        .withColumn("window_end", end)
-        .groupBy(*keys, "window_start", "window_end")
-        .agg(*aggs)
+    window = F.window(time, f"{micros(size)} microseconds")
+    totals = df.groupBy(*keys, window.alias("_window")).agg(*aggs)
+    return totals.select(
+        *keys,
+        F.col("_window.start").alias("window_start"),
+        F.col("_window.end").alias("window_end"),
+        *[c for c in totals.columns if c not in (*keys, "_window")],
     )
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from conftest import rows_of
 
+from eddy.operators.joins import interval_join
+from eddy.operators.windows import tumbling
 from eddy.sinks.keyed import BatchLog
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import jobs
-from eddy.streaming.runner import run_until_drained
+from eddy.streaming.runner import run_until_drained, table_stream
 
 
 def test_late_and_repeated_records_survive_a_restart(spark, sf001, tmp_path):
@@ -35,3 +39,39 @@ def test_hottest_so_far_keeps_its_state_over_restarts(spark, tmp_path):
         stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{tmp_path}/in")
         run_until_drained(jobs.start_hottest_so_far(stream, log, f"{tmp_path}/checkpoint"))
     assert {r.seq: r.best_seq for r in log.first().collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def streamed(spark, folder, name, time):
+    """A table of ``folder`` as a stream with a watermark."""
+    return table_stream(spark, folder, name).withWatermark(time, "10 seconds")
+
+
+def appended(spark, df, tmp_path):
+    """What a stream has written in append mode when its input is used up."""
+    out = f"{tmp_path}/out"
+    run_until_drained(df.writeStream.option("checkpointLocation", f"{tmp_path}/chk").trigger(availableNow=True).start(out, "parquet", "append"))
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def test_windows_of_a_stream_are_written_once_closed(spark, sf001, tmp_path):
+    def counts(df):
+        return tumbling(df.where("ts IS NOT NULL"), ["sensor_id"], "ts", "5 seconds", [F.count("*").alias("n")])
+
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    got = appended(spark, counts(streamed(spark, sf001, "sensor_readings", "ts")), tmp_path)
+    closed = readings.agg(F.max("ts") - F.expr("INTERVAL 10 SECONDS")).first()[0]
+    assert got.count() > 0
+    assert rows_of(got) == rows_of(counts(readings).where(F.col("window_end") <= F.lit(closed)))
+
+
+def test_interval_join_of_two_streams(spark, sf001, tmp_path):
+    def pairs(orders, receipts):
+        creates = orders.where("event_type = 'create'").select("order_id", F.col("seq").alias("create_seq"), F.col("ts").alias("created"))
+        paid = receipts.select("order_id", F.col("seq").alias("receipt_seq"), F.col("ts").alias("received"))
+        return interval_join(creates, paid, ["order_id"], "created", "received", 0, "20 minutes")
+
+    names = ["order_events", "payment_receipts"]
+    got = appended(spark, pairs(*[streamed(spark, sf001, n, "ts") for n in names]), tmp_path)
+    expected = pairs(*[spark.read.parquet(f"{sf001}/{n}.parquet") for n in names])
+    assert expected.count() > 0
+    assert rows_of(got) == rows_of(expected)
