@@ -34,8 +34,8 @@ class Running:
     """One running aggregate: ``kind`` of ``value`` written to ``name``.
 
     kind is ``sum``, ``count``, ``max``, ``min``, ``first`` (the value of the
-    first row in order) or ``sum_before`` / ``count_before`` (over earlier
-    rows only, this row excluded).
+    first row in order) or ``sum_before`` / ``count_before`` /
+    ``max_before`` (over earlier rows only, this row excluded).
     """
 
     name: str
@@ -58,6 +58,8 @@ def _in_bucket(kind: str, v: Column, w_incl, w_excl) -> Column:
         return F.sum(v).over(w_excl)
     if kind == "count_before":
         return F.count(v).over(w_excl)
+    if kind == "max_before":
+        return F.max(v).over(w_excl)
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
@@ -68,7 +70,7 @@ def _bucket_total(kind: str, v: Column, order_struct: Column, inclusive: str) ->
         return F.max_by(F.col(inclusive), order_struct)
     if kind in ("count", "count_before"):
         return F.count(v)
-    if kind == "max":
+    if kind in ("max", "max_before"):
         return F.max(v)
     if kind == "min":
         return F.min(v)
@@ -80,7 +82,7 @@ def _bucket_total(kind: str, v: Column, order_struct: Column, inclusive: str) ->
 def _carry(kind: str, total: str, w_prev) -> Column:
     if kind in ("sum", "sum_before", "count", "count_before"):
         return F.sum(total).over(w_prev)
-    if kind == "max":
+    if kind in ("max", "max_before"):
         return F.max(total).over(w_prev)
     if kind == "min":
         return F.min(total).over(w_prev)
@@ -95,7 +97,7 @@ def _combine(kind: str, carried: Column, inside: Column) -> Column:
         if kind.startswith("sum"):
             return F.when(carried.isNull(), inside).otherwise(carried + F.coalesce(inside, zero))
         return F.coalesce(carried, zero) + F.coalesce(inside, zero)
-    if kind == "max":
+    if kind in ("max", "max_before"):
         return F.greatest(carried, inside)
     if kind == "min":
         return F.least(carried, inside)

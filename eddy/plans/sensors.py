@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.asof import asof_last
-from eddy.functions.columns import bucket_of, double_text, micros, plus, window_bounds
+from eddy.functions.columns import bucket_of, double_text, micros, window_bounds
 from eddy.functions.prefix import Running, running_aggregate
 from eddy.operators import callbacks, lateness, timers, transforms, windows
 from eddy.sources.tables import not_null, read_table, records
@@ -440,12 +440,12 @@ def multi_source_watermark(spark: SparkSession, base: str) -> DataFrame:
         F.lit("level").alias("source"), "seq", F.col("ts").alias("arrival"), "ts"
     )
     both = r.unionByName(lv)
-    both = lateness.with_max_seen(
-        both.withColumn("_rt", F.when(F.col("source") == "reading", F.col("ts"))), "arrival", "_rt", "_m_reading"
-    )
-    both = lateness.with_max_seen(
-        both.withColumn("_lt", F.when(F.col("source") == "level", F.col("ts"))), "arrival", "_lt", "_m_level"
+    highest = [F.max(F.when(F.col("source") == source, F.col("ts"))).alias(f"_{source}") for source in ("reading", "level")]
+    seen = running_aggregate(
+        both.groupBy("arrival").agg(*highest), [], ["arrival"], bucket_of("arrival", HISTORY_BUCKET),
+        [Running("_m_reading", "max_before", "_reading"), Running("_m_level", "max_before", "_level")],
     )
+    both = both.join(seen.select("arrival", "_m_reading", "_m_level"), "arrival")
     slowest = F.when(
         F.col("_m_reading").isNotNull() & F.col("_m_level").isNotNull(), F.least("_m_reading", "_m_level")
     )
@@ -479,7 +479,3 @@ def search_documents(df: DataFrame) -> DataFrame:
     doc_id = F.concat_ws("|", F.col("sensor_id"), F.unix_millis("ts").cast("string"), F.col("seq").cast("string"))
     doc = F.to_json(F.create_map(F.col("sensor_id"), double_text("temperature")))
     return df.select(doc_id.alias("doc_id"), doc.alias("doc"))
-
-
-def followup_time(col: str, delay: str) -> F.Column:
-    return plus(col, delay)
