@@ -26,6 +26,8 @@ BLOCKS = frozenset(
 )
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: What may stand in a page's head; other elements and text end it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - frozenset("body html legend li tr dd dt".split())
 #: Element that a new one closes -> where the search for it stops.
@@ -78,12 +80,17 @@ def build_tree(html: str) -> Node:
             if stack[depth].tag in fences:
                 return
 
+    def add(child: Node | str) -> None:
+        if stack[-1].tag == "head" and (child.strip(" \t\n\r\f") if isinstance(child, str) else child.tag not in IN_HEAD):
+            stack.pop()
+        stack[-1].children.append(child)
+
     while at < size:
         start = html.find("<", at)
         if start < 0:
             start = size
         if start > at:
-            stack[-1].children.append(unescape(html[at:start]))
+            add(unescape(html[at:start]))
         if start == size:
             break
         follows = html[start + 1 : start + 2]
@@ -96,7 +103,7 @@ def build_tree(html: str) -> Node:
             at = size if end < 0 else end + 1
             continue
         if not (follows.isalpha() or follows == "/"):
-            stack[-1].children.append("<")
+            add("<")
             at = start + 1
             continue
         match = TAG.match(html, start)
@@ -108,7 +115,7 @@ def build_tree(html: str) -> Node:
         closing, tag, attributes = match[1], match[2].lower(), match[3]
         if closing:
             if tag == "br":
-                stack[-1].children.append(Node("br"))
+                add(Node("br"))
             elif tag not in VOID:
                 fences = FENCES - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag}
                 for depth in range(len(stack) - 1, 0, -1):
@@ -123,7 +130,7 @@ def build_tree(html: str) -> Node:
         if tag in CLOSES:
             close(*CLOSES[tag])
         node = Node(tag, tag in HIDDEN or bool(attributes and HIDING.search(attributes)) or (tag == "input"))
-        stack[-1].children.append(node)
+        add(node)
         if tag in VOID:
             continue
         if tag in RAW:
