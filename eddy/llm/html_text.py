@@ -19,7 +19,16 @@ from eddy.llm.words import table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object svg math datalist select audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object datalist select audio video canvas".split())
+#: Parts of drawings and formulas that are not painted where they stand.
+UNPAINTED = {"svg": frozenset("defs desc metadata symbol".split()), "math": frozenset("annotation annotation-xml mphantom".split())}
+#: Inside these, a drawing or formula holds ordinary page elements.
+ORDINARY_INSIDE = frozenset("annotation-xml foreignobject desc mi mo mn ms mtext".split())
+#: Opening one of these ends a drawing or formula that was left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol"
+    " p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tr ul".split()
@@ -52,7 +61,9 @@ MAX_DEPTH = 150
 MAX_PADDING = 40
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'][^\s]*))?""")
+#: Only attributes with one of these words can hide an element.
+MAY_HIDE = re.compile("hidden|none", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -63,12 +74,29 @@ class Node:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown.  A ``display``
+    in the style outweighs the attribute ``hidden``."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    style = {}
+    for declaration in values.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    if style.get("visibility") == "hidden":
+        return True
+    return style["display"] == "none" if style.get("display") else "hidden" in values
+
+
 def build_tree(html: str) -> Node:
     """Tree of elements and text pieces.  Comments and declarations are left
     out; a tag that the page's end cuts off is dropped."""
     root = Node("#root")
     stack = [root]
-    at, size = 0, len(html)
+    at, size, drawings = 0, len(html), False
 
     def close(tags: set[str], fences: set[str] | frozenset[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -80,6 +108,15 @@ def build_tree(html: str) -> Node:
             if stack[depth].tag in fences:
                 return
 
+    def drawing() -> str:
+        """``svg`` or ``math`` if the open element belongs to one."""
+        for node in reversed(stack):
+            if node.tag in UNPAINTED:
+                return node.tag
+            if node.tag in ORDINARY_INSIDE:
+                break
+        return ""
+
     def add(child: Node | str) -> None:
         if stack[-1].tag == "head" and (child.strip(" \t\n\r\f") if isinstance(child, str) else child.tag not in IN_HEAD):
             stack.pop()
@@ -125,18 +162,27 @@ def build_tree(html: str) -> Node:
                     if stack[depth].tag in fences:
                         break
             continue
+        inside = drawing() if drawings else ""
+        if inside and tag in ENDS_DRAWING:
+            while drawing():
+                stack.pop()
+            inside = ""
         if tag in ENDS_PARAGRAPH:
             close({"p"}, FENCES | {"button"})
         if tag in CLOSES:
             close(*CLOSES[tag])
-        node = Node(tag, tag in HIDDEN or bool(attributes and HIDING.search(attributes)) or (tag == "input"))
+        node = Node(tag, tag in HIDDEN or tag == "input" or hides(attributes) or bool(inside and tag in UNPAINTED[inside]))
         add(node)
         if tag in VOID:
             continue
+        if tag in UNPAINTED:
+            drawings = True
+        if (inside or tag in UNPAINTED) and ATTRIBUTE.sub("", attributes).endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
-            inside = html[at : end.start() if end else size]
-            node.children.append(inside if tag in ("script", "style", "xmp") else unescape(inside))
+            raw = html[at : end.start() if end else size]
+            node.children.append(raw if tag in ("script", "style", "xmp") else unescape(raw))
             at = size if not end else (html.find(">", end.end()) + 1 or size)
         elif len(stack) < MAX_DEPTH:
             stack.append(node)
@@ -245,6 +291,8 @@ def _walk(node: Node | str, page: _Page, item: int, pre: bool = False) -> None:
         page.block(True)
         _table(node, page)
         return page.block(True)
+    if tag == "text":
+        page.space = True
     block, spaced = tag in BLOCKS, tag in SPACED
     if block:
         page.block(spaced)
@@ -264,7 +312,7 @@ def _walk(node: Node | str, page: _Page, item: int, pre: bool = False) -> None:
     else:
         for child in node.children:
             _walk(child, page, 0, pre or tag == "pre")
-    if tag in ("td", "th"):
+    if tag in ("td", "th", "text"):
         page.space = True
     if block:
         page.block(spaced)
