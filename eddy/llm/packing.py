@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.words import table, words
+from eddy.llm.token_counts import default_vocabulary, token_count
+from eddy.llm.words import table
 
 #: Permitted sequence lengths with the cost of a sequence: attention makes
 #: long ones dearer, start-up makes short ones dearer.
@@ -76,8 +77,9 @@ def pack_documents(docs: DataFrame, length: Column, costs: dict[int, int] | None
     """
     costs = costs or CAPACITY_COSTS
     largest = max(costs)
-    starts = F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(largest)))
-    pieces = docs.select("doc_id", length.cast("int").alias("total")).where("total > 0").select("doc_id", "total", starts.alias("first"))
+    # A filter on the total would be moved down and compute the length twice.
+    starts = F.explode(F.when(F.col("total") > 0, F.sequence(F.lit(0), F.col("total") - 1, F.lit(largest))))
+    pieces = docs.select("doc_id", length.cast("int").alias("total")).select("doc_id", "total", starts.alias("first"))
     pieces = pieces.select("doc_id", "first", F.least(F.col("total") - F.col("first"), F.lit(largest)).alias("length"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +106,12 @@ def pack_documents(docs: DataFrame, length: Column, costs: dict[int, int] | None
     return pieces.hint("rebalance").mapInArrow(packed, f"doc_id {id_type}, first int, length int, {BINS}")
 
 
-def bins_of(docs: DataFrame) -> DataFrame:
-    """``pack_documents`` for documents (doc_id, text) measured in words."""
-    return pack_documents(docs, F.size(words(F.col("text"))))
+def bins_of(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``pack_documents`` for documents (doc_id, text) measured in tokens of
+    ``vocabulary``, or else of the default one."""
+    return pack_documents(docs, token_count(docs.sparkSession, F.col("text"), vocabulary or default_vocabulary()))
 
 
 def document_bins(spark: SparkSession, base: str) -> DataFrame:
-    """Training sequence of every piece of every document, by words."""
+    """Training sequence of every piece of every document, by tokens."""
     return bins_of(table(spark, base, "documents"))

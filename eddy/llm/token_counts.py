@@ -132,13 +132,17 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     return count(text)
 
 
+def default_vocabulary() -> str:
+    """The 50k vocabulary in the folder ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds LIMIT
-    tokens, with the 50k vocabulary in the folder ``TOKENIZER_DIR`` names."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens of the default vocabulary."""
     docs = table(spark, base, "documents")
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        token_count(spark, F.col("text"), vocabulary).alias("n_tokens"),
+        token_count(spark, F.col("text"), default_vocabulary()).alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > LIMIT)

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from eddy.llm import leak_removal, near_duplicates, packing, quality_grades, tool_chats, url_filters
+from eddy.llm import leak_removal, near_duplicates, packing, quality_grades, token_counts, tool_chats, url_filters
 from eddy.llm.components import connected
 
 
@@ -156,6 +156,17 @@ def test_packing_keeps_every_token_and_fits(spark):
     assert packing.pack_documents(docs.where("false"), F.col("n")).count() == 0
 
 
+def test_bins_are_filled_with_tokens(spark):
+    texts = ["one two three", "unpronounceableness, 1234567890!", "x.y.z " * 3000, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    counter = token_counts.PairCounter(token_counts.default_vocabulary())
+    total = Counter()
+    for r in packing.bins_of(docs).collect():
+        total[r.doc_id] += r.length
+    assert total == Counter({k: counter.count(t) for k, t in enumerate(texts) if t})
+    assert total[2] > max(packing.CAPACITY_COSTS) > len(texts[2].split())
+
+
 def graded_docs(spark, n=900):
     """Invented texts whose grade follows from the words in them."""
     draw = random.Random(6)
