@@ -87,14 +87,36 @@ def _unlike_slots(texts: DataFrame, matches: DataFrame, windows: DataFrame) -> D
     return one.agg(F.min(F.lower("slot.others")).alias("a"), F.max(F.lower("slot.others")).alias("b")).where("a != b").select("node", "item_id", "shift").distinct()
 
 
+def _quoted_short(texts: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """(node, item_id, coverage) for each text that quotes a question shorter
+    than a window word for word; None if there are no such questions."""
+
+    def said(text: Column) -> Column:
+        return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+    def runs(words: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+        return F.when(F.size(words) >= length, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, length))))
+
+    short = questions.select("item_id", said(F.col("text")).alias("words")).where((F.size("words") < WINDOW_WORDS) & F.expr("words != array('')"))
+    short = checkpointed(short.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("key")).distinct())
+    lengths = sorted(r.length for r in short.select("length").distinct().collect())
+    if not lengths:
+        return None
+    keys = bind(said(F.col("text")), lambda w: F.array_distinct(F.flatten(F.array_compact(F.array(*[runs(w, n) for n in lengths])))))
+    found = texts.select("node", F.explode(keys).alias("key")).join(small(short.select("item_id", "key")), "key")
+    return found.select("node", "item_id", F.lit(1.0).alias("coverage"))
+
+
 def leaked_texts(texts: DataFrame, questions: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
     """(node, item_id, coverage) for each text that has a question.
 
     ``texts`` has a column ``text``, ``questions`` item_id and text; ``node``
     is ``text_key`` of the text.  ``coverage`` is the share of the question's
     template windows found in the text.  Null and empty texts hold nothing
-    and match nothing; questions shorter than a window match only texts that
-    consist of the same template.
+    and match nothing.  Questions shorter than a window match texts that quote
+    them whole, word for word, or consist of the same template; one of a word
+    or two is therefore found wherever these words stand together.
     """
     keyed = texts.select(text_key(F.col("text")).alias("node"), "text").where("text IS NOT NULL")
     windows = checkpointed(_question_windows(questions))
@@ -107,7 +129,9 @@ def leaked_texts(texts: DataFrame, questions: DataFrame, coverage: float = MIN_C
     found = matches.groupBy("node", "item_id").agg(F.countDistinct("window").alias("found"))
     totals = windows.select("item_id", "windows").distinct()
     share = F.col("found") / F.col("windows")
-    return found.join(small(totals), "item_id").where(share >= coverage).select("node", "item_id", share.alias("coverage"))
+    found = found.join(small(totals), "item_id").where(share >= coverage).select("node", "item_id", share.alias("coverage"))
+    quoted = _quoted_short(keyed, questions)
+    return found if quoted is None else found.union(quoted).groupBy("node", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
 def leaked_documents(docs: DataFrame, questions: DataFrame, **options) -> DataFrame:

@@ -92,6 +92,16 @@ def test_leaks_are_found_with_other_numbers_but_consistent_ones(spark):
     assert leak_removal.leaked_documents(docs.where("false"), questions).count() == 0
 
 
+def test_short_questions_are_found_inside_longer_texts(spark):
+    filler = "and here the text goes on for a good while with words of its own"
+    docs = [(1, f'{filler}, "What is the capital of France?" {filler}'), (2, f"{filler}. What is the capital of Spain? {filler}"), (3, "Name two\nnoble gases."), (4, "gases"), (5, None), (6, "")]
+    questions = [(10, "What is the capital of France?"), (11, "Name two noble gases"), (12, "?"), (13, None), (14, "Who wrote the first book about the sea?")]
+    docs, questions = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(questions, "item_id int, text string")
+    found = leak_removal.leaked_documents(docs, questions).collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 1.0), (3, 11, 1.0)]
+    assert sorted(r.doc_id for r in leak_removal.without_leaks(docs, questions).collect()) == [2, 4, 5, 6]
+
+
 def test_url_verdicts_equal_a_search_of_all_rules(spark):
     draw = random.Random(2)
     hosts = ["net", "example.net", "a.example.net", "b.a.example.net", "example-x.net", "com", "x.com", "notexample.net"]
