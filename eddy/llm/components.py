@@ -1,7 +1,12 @@
-"""Connected components of a graph held as a DataFrame of edges."""
+"""Connected components of a graph held as a DataFrame of edges, and helpers
+for tasks that find such edges within groups of rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +58,35 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = checkpointed(_towards_lower(_towards_lower(edges, True), False))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that hold all rows of their ``key`` values, from batches
+    sorted by ``key``."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        if not rows.num_rows:
+            continue
+        keys = rows[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield rows.slice(0, cut).combine_chunks()
+        held = rows.slice(cut)
+    if held is not None and held.num_rows:
+        yield held.combine_chunks()
+
+
+def lowest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions the lowest one that links lead to."""
+    root = np.arange(n)
+    while True:
+        new = root.copy()
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.components import checkpointed, connected
+from eddy.llm.components import checkpointed, connected, lowest_linked, whole_groups
 from eddy.llm.words import has_words, small, table, text_key, words
 
 SHINGLE_WORDS = 5
@@ -82,41 +82,9 @@ def _sketcher(n: int):
     return sketch
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables that hold all rows of their ``bucket`` values, from batches
-    sorted by ``bucket``."""
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        if not rows.num_rows:
-            continue
-        bucket = rows["bucket"].to_numpy()
-        cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut:
-            yield rows.slice(0, cut).combine_chunks()
-        held = rows.slice(cut)
-    if held is not None and held.num_rows:
-        yield held.combine_chunks()
-
-
-def _lowest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` positions the lowest one that links lead to."""
-    root = np.arange(n)
-    while True:
-        new = root.copy()
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _bucket_searcher(similarity: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
+        for rows in whole_groups(batches, "bucket"):
             bucket, node = rows["bucket"].to_numpy(), rows["node"].to_numpy()
             draws = rows["draws"].combine_chunks()
             draws = (draws.chunk(0) if isinstance(draws, pa.ChunkedArray) else draws).flatten().to_numpy().reshape(-1, SKETCH)
@@ -131,7 +99,7 @@ def _bucket_searcher(similarity: float):
                 found.append((left[alike], left[alike] + step))
             if not found:
                 continue
-            root = _lowest_linked(len(node), *map(np.concatenate, zip(*found, strict=True)))
+            root = lowest_linked(len(node), *map(np.concatenate, zip(*found, strict=True)))
             linked = root != np.arange(len(node))
             yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
 
@@ -179,7 +147,7 @@ def _candidates(sketches: DataFrame, similarity: float, recall: float) -> DataFr
 
 def _comparer(similarity: float, n: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
+        for rows in whole_groups(batches, "bucket"):
             bucket = rows["bucket"].to_numpy()
             edges = np.flatnonzero(np.diff(bucket)) + 1
             for begin, end in zip([0, *edges], [*edges, len(bucket)], strict=True):

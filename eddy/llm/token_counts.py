@@ -33,7 +33,7 @@ REMEMBERED_PIECES = 600_000
 LIMIT = 512
 
 
-def _letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character that stands for each byte in vocabulary files:
     printable Latin-1 characters for themselves, the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -48,7 +48,7 @@ class PairCounter:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        symbols = {s: k for k, s in enumerate(_letters())}
+        symbols = {s: k for k, s in enumerate(byte_letters())}
         for left, right in merges:
             symbols.setdefault(left + right, len(symbols))
         self.merges = {

@@ -45,3 +45,22 @@ def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     beyond that Spark shuffles both sides.  ``df`` is evaluated to count it,
     so pass a checkpointed or cheap one."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+#: A key is hot if it holds more than one in this many rows.
+HOT_SHARE = 1000
+
+
+def join_counted(rows: DataFrame, values: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row for each key
+    and in ``copies`` the number of rows that have it.
+
+    Fewer than HOT_SHARE keys can be hot, so their values are always few
+    enough to broadcast, and no task of the join gets all rows of a hot key.
+    ``rows`` and ``values`` are read twice: pass checkpointed ones.
+    """
+    total = values.agg(F.sum(copies)).first()[0] or 0
+    hot = values.where(F.col(copies) * HOT_SHARE > total).drop(copies)
+    rest = values.where(F.col(copies) * HOT_SHARE <= total).drop(copies)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(rest, key))
