@@ -112,12 +112,19 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, known: D
     return joined, fresh.select("blob", F.lit(RULE_VERSION).alias("rule_version"))
 
 
+#: A private key from its first line to its last.  Without a last line only
+#: the header and long lines of base64 behind the first one belong to it.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s*\n(?:(?:[A-Z][A-Za-z]*-[A-Z][A-Za-z-]*|Comment|Version): [^\n]*+|[A-Za-z0-9+/=]{40,}+\s*?(?=\n|\z)))*+)"
+)
 #: What a redacted text shows instead of each kind of secret.
 REDACTIONS = [
+    (PRIVATE_KEY, "<private key>"),
     (r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}""", "$1<secret>"),
     (r"AKIA[A-Z0-9]{16,}", "<access>"),
     (r"(?<![0-9a-f])[0-9a-f]{24,}", "<hex>"),
-    (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?", "<private key>"),
     (r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "<web token>"),
 ]
 

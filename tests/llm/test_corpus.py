@@ -85,13 +85,58 @@ def leak_tables(spark):
 def test_leaks_are_found_with_other_numbers_but_consistent_ones(spark):
     docs, questions = leak_tables(spark)
     found = leak_removal.leaked_documents(docs, questions).collect()
-    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 10), (1, 10), (1, 10), (2, 10)]
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 10), (1, 10), (1, 10), (2, 10), (3, 10)]
     left = leak_removal.without_leaks(docs, questions)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [4, 5, 6]
     assert leak_removal.leaked_documents(docs, questions.where("false")).count() == 0
     assert leak_removal.leaked_documents(docs.where("false"), questions).count() == 0
 
 
+def test_renamed_and_numeric_questions_are_found(spark):
+    filler = "and here the text goes on for a good while with words of its own"
+    story = (
+        "Maria keeps 14 hens behind the old mill. Maria gives each hen 3 cups of corn every morning. "
+        "Maria sells the eggs on market days. How many cups of corn does Maria need in a week?"
+    )
+    numbers = "Sort 17 23 48 96 12 5 31 7 88 64 in rising order"
+    near = "A baker packs 12 rolls into each of the boxes that stand ready and then sends 12 of them to the school by noon"
+    questions = spark.createDataFrame([(1, story), (2, numbers), (3, near)], "item_id int, text string")
+    texts = [
+        f"{filler}. {story.replace('Maria', 'Igor').replace('14', '20')} {filler}",
+        f"{filler}: {numbers}",
+        f"{filler}. {near.replace('sends 12', 'sends 13')} {filler}",
+        f"{filler}: Sort 18 24 49 97 13 6 32 8 89 65 in rising order",
+        # The same template, but one name stands for three others: a different story.
+        story.replace("Maria", "Igor", 1).replace("Maria", "Vera", 1).replace("Maria", "Otto").replace("hens", "geese"),
+        "long " * 60_000 + story.lower(),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = leak_removal.leaked_documents(docs, questions).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 3), (5, 1)]
+
+
+def test_exact_leaks_equal_a_search_of_all_windows(spark):
+    draw = random.Random(8)
+    words = [f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+    questions = [" ".join(draw.choices(words, k=draw.randint(8, 30))) for _ in range(12)]
+    texts = []
+    for k in range(150):
+        parts = draw.choice(questions).split()
+        begin, end = sorted(draw.sample(range(len(parts) + 1), 2))
+        texts.append(" ".join(draw.choices(words, k=10) + parts[begin:end] + draw.choices(words, k=10)))
+    wanted = set()
+    for d, text in enumerate(texts):
+        has = {tuple(text.split()[k : k + 8]) for k in range(len(text.split()) - 7)}
+        for q, question in enumerate(questions):
+            parts = question.split()
+            found = [k for k in range(len(parts) - 7) if tuple(parts[k : k + 8]) in has]
+            covered = {k + i for k in found for i in range(8)}
+            if found and (len(found) / (len(parts) - 7) >= 0.5 or len(covered) / len(parts) >= 0.8):
+                wanted.add((d, q))
+    docs, items = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), spark.createDataFrame(list(enumerate(questions)), "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in leak_removal.leaked_documents(docs, items).collect()} == wanted and wanted
+
+
 def test_short_questions_are_found_inside_longer_texts(spark):
     filler = "and here the text goes on for a good while with words of its own"
     docs = [(1, f'{filler}, "What is the capital of France?" {filler}'), (2, f"{filler}. What is the capital of Spain? {filler}"), (3, "Name two\nnoble gases."), (4, "gases"), (5, None), (6, "")]
@@ -177,6 +222,38 @@ def test_bins_are_filled_with_tokens(spark):
     assert total[2] > max(packing.CAPACITY_COSTS) > len(texts[2].split())
 
 
+def test_bins_are_close_to_the_best_packing():
+    """Cost of small packings against the least of all ways to group them."""
+    costs = {8: 10, 16: 17, 32: 36}
+    price = lambda filled: min((c for s, c in costs.items() if s >= filled), default=float("inf"))
+
+    def best(lengths, sums=()):
+        if not lengths:
+            return sum(map(price, sums))
+        head, rest = lengths[0], lengths[1:]
+        return min(best(rest, (*sums[:k], s + head, *sums[k + 1 :])) for k, s in enumerate((*sums, 0)))
+
+    draw, paid, least = random.Random(11), 0, 0
+    for _ in range(60):
+        lengths = [draw.randint(1, 20) for _ in range(draw.randint(1, 7))]
+        bins = {number: capacity for number, capacity, _, _ in packing.pack(lengths, costs)}
+        paid, least = paid + sum(costs[c] for c in bins.values()), least + best(lengths)
+    assert least <= paid <= 1.05 * least
+
+
+def test_pieces_join_to_their_documents(spark):
+    texts = ["one  two\n three é中😀 " * 900, "x" * 9000, "中" * 4000, None, "", "<|endoftext|> short"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "no id")], "doc_id int, text string")
+    joined = defaultdict(str)
+    counter = token_counts.PairCounter(token_counts.default_vocabulary())
+    for r in sorted(packing.bins_of(docs, keep_text=True).collect(), key=lambda r: r.first):
+        joined[r.doc_id] += r.text
+        assert r.length <= r.capacity
+        if r.doc_id != 2:  # cut inside a word, where tokens depend on what is before them
+            assert counter.count(r.text) <= max(packing.CAPACITY_COSTS)
+    assert joined == {k: t for k, t in enumerate(texts) if t} | {None: "no id"}
+
+
 def graded_docs(spark, n=900):
     """Invented texts whose grade follows from the words in them."""
     draw = random.Random(6)
