@@ -39,8 +39,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Deal the documents out to training sequences."""
-    return bins_of(docs)
+    """Deal the texts out to training sequences."""
+    return bins_of(docs, keep_text=True)
 
 
 STAGES = [
@@ -53,7 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply all stages to the documents of folder ``base``."""
+    """Apply all stages to the documents of folder ``base``.
+
+    Returns the pieces of text that make up the training sequences: doc_id,
+    first (the piece's first token in its document), length, text, bin_id,
+    capacity, filled and place in the sequence.  Null and empty texts take no
+    room and get no row; rows without an id keep their text.  Of repeated rows
+    and similar texts one is left.  An empty table gives an empty result.
+    """
     docs = table(spark, base, "documents")
     folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
