@@ -62,33 +62,47 @@ MAX_PADDING = 40
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'][^\s]*))?""")
-#: Only attributes with one of these words can hide an element.
-MAY_HIDE = re.compile("hidden|none", re.I)
+#: Only attributes with one of these words can hide or show an element.
+MAY_HIDE = re.compile("hidden|none|visib", re.I)
+#: Elements with other attributes that change how they are laid out.
+MEASURED = frozenset(("td", "th", "ol", "li", "dialog"))
+#: Most columns and rows that browsers let a cell span.
+MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("children", "hidden", "tag")
+    """An element.  ``hidden`` ones are left out with all they contain;
+    inside ``veiled`` ones only elements that are made visible again show."""
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    __slots__ = ("attributes", "children", "hidden", "tag", "veiled")
 
+    def __init__(self, tag: str, hidden: bool = False, veiled: bool = False, attributes: dict[str, str] | None = None):
+        self.tag, self.hidden, self.veiled, self.attributes, self.children = tag, hidden, veiled, attributes or {}, []
 
-def hides(attributes: str) -> bool:
-    """Whether an element with these attributes is not shown.  A ``display``
-    in the style outweighs the attribute ``hidden``."""
-    if not MAY_HIDE.search(attributes):
-        return False
+    def number(self, name: str, default: int) -> int:
+        found = re.match(r"\s*([+-]?\d{1,9})", self.attributes.get(name, ""))
+        return int(found[1]) if found else default
+
+
+def read_attributes(text: str) -> dict[str, str]:
     values: dict[str, str] = {}
-    for name, value in ATTRIBUTE.findall(attributes):
+    for name, value in ATTRIBUTE.findall(text):
         values.setdefault(name.lower(), unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    return values
+
+
+def hides(values: dict[str, str], veiled: bool) -> tuple[bool, bool]:
+    """Whether an element with these attributes is hidden, and whether it is
+    veiled inside a parent that is or isn't.  A ``display`` in the style
+    outweighs the attribute ``hidden``."""
     style = {}
     for declaration in values.get("style", "").lower().split(";"):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.partition("!")[0].strip()
-    if style.get("visibility") == "hidden":
-        return True
-    return style["display"] == "none" if style.get("display") else "hidden" in values
+    hidden = style["display"] == "none" if style.get("display") else "hidden" in values
+    visibility = style.get("visibility")
+    return hidden, visibility != "visible" if visibility in ("hidden", "collapse", "visible") else veiled
 
 
 def build_tree(html: str) -> Node:
@@ -120,7 +134,8 @@ def build_tree(html: str) -> Node:
     def add(child: Node | str) -> None:
         if stack[-1].tag == "head" and (child.strip(" \t\n\r\f") if isinstance(child, str) else child.tag not in IN_HEAD):
             stack.pop()
-        stack[-1].children.append(child)
+        if not (stack[-1].veiled and isinstance(child, str)):
+            stack[-1].children.append(child)
 
     while at < size:
         start = html.find("<", at)
@@ -152,7 +167,7 @@ def build_tree(html: str) -> Node:
         closing, tag, attributes = match[1], match[2].lower(), match[3]
         if closing:
             if tag == "br":
-                add(Node("br"))
+                add(Node("br", stack[-1].veiled))
             elif tag not in VOID:
                 fences = FENCES - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag}
                 for depth in range(len(stack) - 1, 0, -1):
@@ -171,7 +186,11 @@ def build_tree(html: str) -> Node:
             close({"p"}, FENCES | {"button"})
         if tag in CLOSES:
             close(*CLOSES[tag])
-        node = Node(tag, tag in HIDDEN or tag == "input" or hides(attributes) or bool(inside and tag in UNPAINTED[inside]))
+        values = read_attributes(attributes) if attributes and (tag in MEASURED or MAY_HIDE.search(attributes)) else {}
+        hidden, veiled = hides(values, stack[-1].veiled) if values else (False, stack[-1].veiled)
+        hidden = hidden or tag in HIDDEN or tag == "input" or bool(inside and tag in UNPAINTED[inside])
+        hidden = hidden or (tag == "dialog" and "open" not in values) or (tag == "br" and veiled)
+        node = Node(tag, hidden, veiled, values)
         add(node)
         if tag in VOID:
             continue
@@ -182,7 +201,8 @@ def build_tree(html: str) -> Node:
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
             raw = html[at : end.start() if end else size]
-            node.children.append(raw if tag in ("script", "style", "xmp") else unescape(raw))
+            if not veiled:
+                node.children.append(raw if tag in ("script", "style", "xmp") else unescape(raw))
             at = size if not end else (html.find(">", end.end()) + 1 or size)
         elif len(stack) < MAX_DEPTH:
             stack.append(node)
@@ -252,21 +272,46 @@ def _loose(node: Node) -> list:
     return out
 
 
+def _grid(rows: list[list[Node]]) -> list[list[tuple[int, int, list[str]]]]:
+    """(first column, columns, lines) of the cells that begin in each row; a
+    cell that spans rows keeps its columns free in the rows below."""
+    taken: dict[int, int] = {}  # column -> rows below for which it is taken
+    out = []
+    for row in rows:
+        column, placed, started = 0, [], {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            columns, down = (min(max(cell.number(k, 1), k == "colspan"), most) for k, most in MAX_SPANS.items())
+            placed.append((column, columns, _lines(cell)))
+            started |= dict.fromkeys(range(column, column + columns), (down or len(rows)) - 1)
+            column += columns
+        taken = {k: n - 1 for k, n in taken.items() if n > 1} | {k: n for k, n in started.items() if n}
+        out.append(placed)
+    return out
+
+
 def _table(node: Node, page: _Page) -> None:
     for child in _loose(node):
-        _walk(child, page, 0)
+        _walk(child, page)
     page.end_line()
-    rows = [[_lines(cell) for cell in row] for row in _cells(node)]
-    widths: list[int] = []
-    for row in rows:
-        for k, cell in enumerate(row):
-            width = min(MAX_PADDING, max(map(len, cell), default=0))
-            if k == len(widths):
-                widths.append(width)
-            widths[k] = max(widths[k], width)
+    rows = _grid(_cells(node))
+    widths: dict[int, int] = {}
+    # Cells of one column first; wider ones then widen the last column they span.
+    for column, columns, cell in sorted((c for row in rows for c in row), key=lambda c: c[1]):
+        width = min(MAX_PADDING, max(map(len, cell), default=0))
+        before = sum(widths.setdefault(k, 0) + 2 for k in range(column, column + columns - 1))
+        widths[column + columns - 1] = max(widths.get(column + columns - 1, 0), width - before)
+    begins, at = {}, 0
+    for column in range(max(widths, default=-1) + 1):
+        begins[column] = at
+        at += widths.get(column, 0) + 2
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths, strict=False))
+        for k in range(max((len(cell) for *_, cell in row), default=0)):
+            line = ""
+            for column, _, cell in row:
+                if k < len(cell):
+                    line = (line + "  " if line else line).ljust(begins[column]) + cell[k]
             page.line.append(line.rstrip())
             page.end_line()
 
@@ -274,12 +319,12 @@ def _table(node: Node, page: _Page) -> None:
 def _lines(node: Node) -> list[str]:
     page = _Page()
     for child in node.children:
-        _walk(child, page, 0)
+        _walk(child, page)
     page.end_line()
     return page.lines
 
 
-def _walk(node: Node | str, page: _Page, item: int, pre: bool = False) -> None:
+def _walk(node: Node | str, page: _Page, item: int | None = None, pre: bool = False) -> None:
     if isinstance(node, str):
         return page.raw(node) if pre else page.text(node)
     if node.hidden:
@@ -298,20 +343,20 @@ def _walk(node: Node | str, page: _Page, item: int, pre: bool = False) -> None:
         page.block(spaced)
     if tag in ("li", "dd", "ul", "ol"):
         inner = _Page() if tag in ("li", "dd") else page
-        number = 0
+        number = node.number("start", 1) - 1
         for child in node.children:
             if isinstance(child, Node) and child.tag == "li" and not child.hidden:
-                number += 1
-            _walk(child, inner, number if tag == "ol" else 0, pre)
+                number = child.number("value", number + 1)
+            _walk(child, inner, number if tag == "ol" else None, pre)
         if inner is not page:
             inner.end_line()
-            mark = "  " if tag == "dd" else f"{item}. " if item else "- "
+            mark = "  " if tag == "dd" else "- " if item is None else f"{item}. "
             for k, line in enumerate(x for x in inner.lines if x):
                 page.line.append((mark if not k else " " * len(mark)) + line)
                 page.end_line()
     else:
         for child in node.children:
-            _walk(child, page, 0, pre or tag == "pre")
+            _walk(child, page, None, pre or tag == "pre")
     if tag in ("td", "th", "text"):
         page.space = True
     if block:
