@@ -3,9 +3,10 @@
 Timer rule shared by all operators: a timer at ``T`` fires after every row
 with time ``<= T`` and before any later row; at the end of input every pending
 timer fires.  The batch operators give each row the timer that covers it (see
-:mod:`eddy.functions.deadlines`) and group by it; reconciliation scans each
-key in order (:mod:`eddy.functions.scan`).  The small state machines serve the
-streaming jobs.  Times inside the machines are epoch microseconds.
+:mod:`eddy.functions.deadlines`) and group by it; orders and transactions, which
+have few rows each, are scanned in order (:mod:`eddy.functions.scan`).  The
+small state machines serve the streaming jobs.  Times inside the machines are
+epoch microseconds.
 """
 
 from __future__ import annotations
@@ -226,21 +227,15 @@ def order_timeouts(
 ) -> DataFrame:
     """Paid and timed-out orders from an order event log.
 
-    Only creations up to the order's first payment can time out.  Output:
+    An order has few events, so each one is scanned in order at once.  Output:
     ``seq`` (of the pay or the create), key, ``status``, ``event_ts``."""
-    at = F.struct(F.col(time).alias("t"), F.col(seq).alias("s"))
-    events = df.select(key, F.col(seq).alias("seq"), F.col(time).alias("event_ts"), F.col(kind).alias("_kind"), at.alias("_at"))
-    pays, creates = events.where("_kind = 'pay'"), events.where("_kind = 'create'")
-    first_pay = pays.groupBy(key).agg(F.min("_at").alias("_paid"))
-    unpaid = creates.join(first_pay, key, "left").where("_paid IS NULL OR _at < _paid").select(key, "_at", F.lit(False).alias("_pay"))
-    both = unpaid.unionByName(first_pay.select(key, F.col("_paid").alias("_at"), F.lit(True).alias("_pay")))
-    timers = with_deadline(both.withColumn("_t0", F.col("_at.t")), [key], "_t0", timeout)
-    # A payment is either under a timer, which it cancels, or alone.
-    late = timers.groupBy(key, "deadline_us").agg(F.min("_at").alias("_first"), F.bool_or("_pay").alias("_pay"))
-    late = late.where("NOT _pay").select(
-        F.col("_first.s").alias("seq"), key, F.lit("timeout").alias("status"), F.timestamp_micros("deadline_us").alias("event_ts")
+    events = df.where(F.col(time).isNotNull()).select(key, F.unix_micros(time).alias("_t"), F.col(seq).alias("_s"), F.col(kind).alias("_kind"))
+    schema = T.StructType(
+        [T.StructField("seq", T.LongType()), df.schema[key], T.StructField("status", T.StringType()), T.StructField("_event", T.LongType())]
     )
-    return pays.select("seq", key, F.lit("paid").alias("status"), "event_ts").unionByName(late)
+    wait = micros(timeout)
+    out = ordered_scan(events, [key], ["_t", "_s"], ["_t", "_s", "_kind"], lambda: OrderTimeout(wait), schema)
+    return out.select("seq", key, "status", F.timestamp_micros("_event").alias("event_ts"))
 
 
 # --- two-sided reconciliation ------------------------------------------------------

@@ -1,176 +1,70 @@
-"""Partition writers for external stores: a key-value hash, a search index
-and a message topic.
-
-Each writer reduces the data on the executors first, then opens one client
-per partition (``foreachPartition``) and sends the partition in bulk, so a
-job makes one connection and a few round trips per task, never one per row.
-Clients are made by a caller-supplied factory, so a real service client
-(a key-value store, a search cluster, a message broker) plugs in without
-changing the job.
-
-The ``Folder*`` clients keep what they receive as files under a folder.
-They stand in for the services where none is reachable, and they are
-replay-safe in the same way a real store is: a record sent twice lands on
-the same file name and key and overwrites itself.
+"""Writers for external services: a key-value hash, a search index and a
+message topic.
+
+The data is reduced on the executors first.  Each task then opens one client
+and sends its rows in chunks, so there is one connection per task, few round
+trips, and never more than a chunk in memory.  The caller supplies the client
+of the service at hand.  All three writes may be repeated: fields and
+documents overwrite themselves, and messages carry their key.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Protocol
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
-class HashClient(Protocol):
-    def hset(self, name: str, mapping: dict[str, str]) -> None: ...
-
-    def close(self) -> None: ...
-
-
-class IndexClient(Protocol):
-    def bulk(self, docs: list[tuple[str, str]]) -> None: ...
-
-    def close(self) -> None: ...
-
-
-class TopicProducer(Protocol):
-    def send_all(self, topic: str, messages: list[tuple[str | None, str]]) -> None: ...
-
+class Client(Protocol):
     def close(self) -> None: ...
 
 
-def _task_file(folder: str, batch_id: int) -> str:
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx else 0
-    os.makedirs(folder, exist_ok=True)
-    return os.path.join(folder, f"batch-{batch_id:09d}-part-{part:05d}.json")
-
-
-class _TaskFile:
-    """One output file per task and batch: truncated on the task's first
-    write (so a retried or replayed task replaces it), appended after."""
-
-    def __init__(self, folder: str, batch_id: int):
-        self.folder, self.batch_id = folder, batch_id
-        self.path: str | None = None
-
-    def write_lines(self, lines: Iterable[str]) -> None:
-        mode = "a"
-        if self.path is None:
-            self.path, mode = _task_file(self.folder, self.batch_id), "w"
-        with open(self.path, mode, encoding="utf-8") as out:
-            for line in lines:
-                out.write(line + "\n")
-
-
-class FolderHashClient:
-    """Hash fields kept as JSON lines under ``folder/<hash name>``."""
-
-    def __init__(self, folder: str, batch_id: int = 0):
-        self.folder, self.batch_id = folder, batch_id
-        self.files: dict[str, _TaskFile] = {}
-
-    def hset(self, name: str, mapping: dict[str, str]) -> None:
-        f = self.files.setdefault(name, _TaskFile(os.path.join(self.folder, name), self.batch_id))
-        f.write_lines(
-            json.dumps({"batch": self.batch_id, "hash": name, "field": k, "value": v}) for k, v in mapping.items()
-        )
-
-    def close(self) -> None:
-        pass
-
-
-class FolderIndexClient:
-    """Index documents kept as JSON lines under ``folder``; one file per
-    task and batch, rewritten whole on a replay."""
-
-    def __init__(self, folder: str, batch_id: int = 0):
-        self.file = _TaskFile(folder, batch_id)
-        self.batch_id = batch_id
-
-    def bulk(self, docs: list[tuple[str, str]]) -> None:
-        self.file.write_lines(json.dumps({"batch": self.batch_id, "doc_id": i, "doc": d}) for i, d in docs)
-
-    def close(self) -> None:
-        pass
-
-
-class FolderTopic:
-    """Messages of a topic kept as JSON lines under ``folder/<topic>``."""
-
-    def __init__(self, folder: str, batch_id: int = 0):
-        self.folder, self.batch_id = folder, batch_id
-        self.files: dict[str, _TaskFile] = {}
+class HashClient(Client, Protocol):
+    def hset(self, name: str, mapping: dict[str, str]) -> None: ...
 
-    def send_all(self, topic: str, messages: list[tuple[str | None, str]]) -> None:
-        f = self.files.setdefault(topic, _TaskFile(os.path.join(self.folder, topic), self.batch_id))
-        f.write_lines(json.dumps({"topic": topic, "msg_key": k, "value": v}) for k, v in messages)
 
-    def close(self) -> None:
-        pass
+class IndexClient(Client, Protocol):
+    def bulk(self, docs: list[tuple[str, str]]) -> None: ...
 
 
-def _each_partition(df: DataFrame, handle: Callable[[Iterable], None]) -> None:
-    df.foreachPartition(handle)
+class TopicProducer(Client, Protocol):
+    def send_all(self, topic: str, messages: list[tuple[str | None, str]]) -> None: ...
 
 
-def write_hash(rows: DataFrame, name: str, field: str, value: str, client: Callable[[], HashClient], chunk: int = 1000) -> None:
-    """HSET ``field -> value`` of every row into hash ``name``, in chunks."""
-    data = rows.select(F.col(field).alias("f"), F.col(value).alias("v"))
+def in_chunks(client: Callable[[], Client], send: Callable[[Client, Iterable[Row]], None], size: int) -> Callable[[Iterator[Row]], None]:
+    """What a task does with its rows: ``send`` them ``size`` at a time
+    through a client of its own."""
 
-    def handle(it):
-        c = client()
+    def handle(rows: Iterator[Row]) -> None:
+        opened = client()
         try:
-            buf: dict[str, str] = {}
-            for r in it:
-                buf[r["f"]] = r["v"]
-                if len(buf) >= chunk:
-                    c.hset(name, buf)
-                    buf = {}
-            if buf:
-                c.hset(name, buf)
+            for chunk in batched(rows, size):
+                send(opened, chunk)
         finally:
-            c.close()
+            opened.close()
 
-    _each_partition(data, handle)
+    return handle
 
 
-def index_documents(docs: DataFrame, client: Callable[[], IndexClient], chunk: int = 500) -> None:
-    """Send ``(doc_id, doc)`` rows to the index in bulk requests of ``chunk``."""
+def write_hash(rows: DataFrame, name: str, client: Callable[[], HashClient], chunk: int = 1000) -> None:
+    """Set ``field`` to ``value`` of every row in hash ``name``."""
+    send = lambda c, part: c.hset(name, {r["field"]: r["value"] for r in part})
+    rows.select("field", "value").foreachPartition(in_chunks(client, send, chunk))
 
-    def handle(it):
-        c = client()
-        try:
-            buf: list[tuple[str, str]] = []
-            for r in it:
-                buf.append((r["doc_id"], r["doc"]))
-                if len(buf) >= chunk:
-                    c.bulk(buf)
-                    buf = []
-            if buf:
-                c.bulk(buf)
-        finally:
-            c.close()
 
-    _each_partition(docs.select("doc_id", "doc"), handle)
+def index_documents(docs: DataFrame, client: Callable[[], IndexClient], chunk: int = 500) -> None:
+    """Index the ``doc`` of every row under its ``doc_id``."""
+    send = lambda c, part: c.bulk([(r["doc_id"], r["doc"]) for r in part])
+    docs.select("doc_id", "doc").foreachPartition(in_chunks(client, send, chunk))
 
 
-def publish(messages: DataFrame, topic: str, producer: Callable[[], TopicProducer]) -> None:
+def publish(messages: DataFrame, topic: str, producer: Callable[[], TopicProducer], chunk: int = 1000) -> None:
     """Send ``(msg_key, value)`` rows to ``topic``; a null key sends no key."""
-
-    def handle(it):
-        p = producer()
-        try:
-            p.send_all(topic, [(r["msg_key"], r["value"]) for r in it])
-        finally:
-            p.close()
-
-    _each_partition(messages.select("msg_key", "value"), handle)
+    send = lambda c, part: c.send_all(topic, [(r["msg_key"], r["value"]) for r in part])
+    messages.select("msg_key", "value").foreachPartition(in_chunks(producer, send, chunk))
 
 
 def kafka_frame(messages: DataFrame, topic: str) -> DataFrame:
@@ -180,20 +74,3 @@ def kafka_frame(messages: DataFrame, topic: str) -> DataFrame:
     return messages.select(
         F.col("msg_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")
     )
-
-
-def read_folder_hash(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Content of a folder-backed hash: the newest value per field."""
-    rows = spark.read.schema("batch long, hash string, field string, value string").json(os.path.join(folder, name))
-    return rows.groupBy("hash", "field").agg(F.max_by("value", "batch").alias("value"))
-
-
-def read_folder_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of a folder-backed index: one per id, the newest write."""
-    rows = spark.read.schema("batch long, doc_id string, doc string").json(folder)
-    return rows.groupBy("doc_id").agg(F.max_by("doc", "batch").alias("doc"))
-
-
-def read_folder_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Messages held by a folder-backed topic."""
-    return spark.read.schema("topic string, msg_key string, value string").json(os.path.join(folder, topic))

@@ -8,8 +8,9 @@ the same per-key state machine the batch scans use
 event-time timers, so a key with no new rows still fires; machine state
 survives restarts in the state store.
 
-At the end of a bounded input, timers fire once a later row advances the
-watermark past them.
+The streams come from :class:`eddy.streaming.clock.ClockedLog`, which has
+dropped copies and records that are too late, and whose end makes the last
+timers fire.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from eddy.functions.columns import micros
 from eddy.operators import timers
+from eddy.sinks.keyed import BatchLog
 from eddy.streaming.runner import stateful
 
 #: What the machine remembers of a key, as a JSON object of its fields.
@@ -127,18 +129,24 @@ def _start(out: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
+def _start_split(out: DataFrame, tables: dict[BatchLog, str], checkpoint: str) -> StreamingQuery:
+    """Write the rows of each condition to a table of their own."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.persist()
+        for table, condition in tables.items():
+            table.write(rows.where(condition), number)
+        rows.unpersist()
+
+    return out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 @stateful
-def start_order_timeouts(
-    orders: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", timeout: str = "5 seconds"
-) -> StreamingQuery:
+def start_order_timeouts(orders: DataFrame, path: str, checkpoint: str, timeout: str = "5 seconds") -> StreamingQuery:
     """Streaming order timeouts: payments reported, unpaid creations timed
     out ``timeout`` after them, records released in event-time order."""
     to = micros(timeout)
-    rows = (
-        orders.withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type")
-    )
+    rows = orders.select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type")
     proc = BufferedMachine(
         lambda: timers.OrderTimeout(to),
         ["t_us", "seq", "event_type"],
@@ -152,15 +160,11 @@ def start_order_timeouts(
 
 
 @stateful
-def start_rising_trend(
-    readings: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", interval: str = "1 second"
-) -> StreamingQuery:
+def start_rising_trend(readings: DataFrame, path: str, checkpoint: str, interval: str = "1 second") -> StreamingQuery:
     """Streaming rising-temperature alerts on the arrival clock ``proc_ts``."""
     iv = micros(interval)
     rows = (
         readings.where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull())
-        .withWatermark("proc_ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select("sensor_id", F.unix_micros("proc_ts").alias("t_us"), "seq", "temperature")
     )
     proc = BufferedMachine(
@@ -175,17 +179,13 @@ def start_rising_trend(
 
 
 @stateful
-def start_periodic_counts(
-    readings: DataFrame, path: str, checkpoint: str, delay: str = "90 minutes", every: str = "10 seconds"
-) -> StreamingQuery:
+def start_periodic_counts(readings: DataFrame, path: str, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
     """Streaming per-sensor cumulative reading counts, reported ``every``
     after the reading that armed the timer; a counter, not the readings,
     is kept in state once rows are released."""
     d = micros(every)
     rows = (
         readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select("sensor_id", F.unix_micros("ts").alias("t_us"), "seq", F.lit(None).cast("long").alias("v"))
     )
     proc = BufferedMachine(
@@ -263,15 +263,11 @@ class CreateThenPay:
 
 
 @stateful
-def start_login_alerts(
-    logins: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
-) -> StreamingQuery:
+def start_login_alerts(logins: DataFrame, path: str, checkpoint: str, within: str = "5 seconds") -> StreamingQuery:
     """Streaming alerts for three adjacent failed logins within ``within``."""
     w = micros(within)
     rows = (
         logins.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select("user_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "ip")
     )
     proc = BufferedMachine(
@@ -289,16 +285,11 @@ def start_login_alerts(
 
 
 @stateful
-def start_order_pattern(
-    orders: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", within: str = "5 seconds"
-) -> StreamingQuery:
-    """Streaming create-then-pay pattern with timeouts."""
+def start_order_pattern(orders: DataFrame, paid: BatchLog, timeouts: BatchLog, checkpoint: str, within: str = "5 seconds") -> StreamingQuery:
+    """Streaming create-then-pay pattern: paid orders go to one table,
+    creations that time out to another."""
     w = micros(within)
-    rows = (
-        orders.withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "tx_id")
-    )
+    rows = orders.select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "tx_id")
     proc = BufferedMachine(
         lambda: CreateThenPay(w),
         ["t_us", "seq", "event_type", "tx_id"],
@@ -307,23 +298,20 @@ def start_order_pattern(
     )
     schema = "order_id long, status string, create_seq long, pay_seq long, tx_id string, event_us long"
     out = rows.groupBy("order_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
-    return _start(out, path, checkpoint)
+    return _start_split(out, {paid: "status = 'paid'", timeouts: "status = 'timeout'"}, checkpoint)
 
 
 @stateful
 def start_payment_reconcile(
-    pays: DataFrame, receipts: DataFrame, path: str, checkpoint: str, delay: str = "1 minute", timeout: str = "5 seconds"
+    pays: DataFrame, receipts: DataFrame, matched: BatchLog, unmatched: BatchLog, checkpoint: str, timeout: str = "5 seconds"
 ) -> StreamingQuery:
     """Payments and receipts as two streams, matched one to one per
-    transaction; records left waiting are reported after ``timeout``."""
+    transaction; records left waiting go to a table of their own after
+    ``timeout``."""
     to = micros(timeout)
 
     def side(df: DataFrame, n: int) -> DataFrame:
-        return (
-            df.withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .select("tx_id", F.unix_micros("ts").alias("t_us"), F.lit(n).cast("long").alias("side"), "seq")
-        )
+        return df.select("tx_id", F.unix_micros("ts").alias("t_us"), F.lit(n).cast("long").alias("side"), "seq")
 
     both = side(pays, 0).unionByName(side(receipts, 1))
     proc = BufferedMachine(
@@ -335,7 +323,7 @@ def start_payment_reconcile(
     )
     schema = "tx_id string, status string, event_us long, pay_seq long, receipt_seq long"
     out = both.groupBy("tx_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
-    return _start(out, path, checkpoint)
+    return _start_split(out, {matched: "status = 'matched'", unmatched: "status != 'matched'"}, checkpoint)
 
 
 class Gate:
@@ -364,15 +352,11 @@ class Gate:
 
 
 @stateful
-def start_switch_gate(
-    readings: DataFrame, commands: DataFrame, path: str, checkpoint: str, delay: str = "1 minute"
-) -> StreamingQuery:
+def start_switch_gate(readings: DataFrame, commands: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Readings (arrival clock ``proc_ts``) passed while switch commands
     (clock ``ts``) hold their sensor's gate open."""
     r = (
         readings.where(F.col("sensor_id").isNotNull())
-        .withWatermark("proc_ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select(
             "sensor_id",
             F.unix_micros("proc_ts").alias("t_us"),
@@ -385,8 +369,6 @@ def start_switch_gate(
     )
     c = (
         commands.where(F.col("duration_ms") > 0)
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .select(
             "sensor_id",
             "seq",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from eddy.plans import clickstream, orders
+from eddy.sinks.clients import in_chunks
 from eddy.sources.tables import read_table
 from eddy.streaming import jobs
 
@@ -22,14 +23,15 @@ def test_landing_lines_are_typed_or_quarantined(spark, odd, tmp_path):
 
 
 def test_settlement_matches_reconciled_payments(spark, sf001):
-    report = orders.settlement_report(spark, sf001)
-    receipts = orders.receipts(spark, sf001)
-    matched = orders.reconcile_streams(spark, sf001).where("status = 'matched'")
-    matched = matched.join(receipts, F.col("receipt_seq") == receipts.seq)
-    columns = ["receipt_count", "total_cents", "matched_count", "matched_cents"]
-    sums = report.agg(*[F.sum(c) for c in columns]).first()
-    expected = [*receipts.agg(F.count("*"), F.sum("amount_cents")).first(), *matched.agg(F.count("*"), F.sum("amount_cents")).first()]
-    assert list(sums) == expected
+    """Every day and channel, summed up in plain Python."""
+    matched = {r.receipt_seq for r in orders.reconcile_streams(spark, sf001).where("status = 'matched'").collect()}
+    sums = {}
+    for r in orders.receipts(spark, sf001).collect():
+        totals = sums.setdefault((r.ts.date(), r.channel), [0, 0, 0, 0])
+        found = r.seq in matched
+        totals[:] = [t + x for t, x in zip(totals, (1, r.amount_cents, found, found * r.amount_cents))]
+    report = orders.settlement_report(spark, sf001).select("day", "channel", "receipt_count", "total_cents", "matched_count", "matched_cents")
+    assert {tuple(r)[:2]: list(r)[2:] for r in report.collect()} == sums
 
 
 def in_two_files(spark, source, name, order, tmp_path):
@@ -62,3 +64,15 @@ def test_windows_are_written_once_over_two_runs(spark, sf001, tmp_path):
     add_rest()
     resumed = jobs.sensor_stats_job(spark, f"{tmp_path}/tables", f"{tmp_path}/out")
     assert rows_of(resumed) == rows_of(jobs.sensor_stats_job(spark, sf001))
+
+
+def test_tasks_send_their_rows_in_chunks():
+    class Service:
+        sent, closed = [], False
+
+        def close(self):
+            self.closed = True
+
+    service = Service()
+    in_chunks(lambda: service, lambda client, rows: client.sent.append(list(rows)), 3)(iter(range(7)))
+    assert service.sent == [[0, 1, 2], [3, 4, 5], [6]] and service.closed
