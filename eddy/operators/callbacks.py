@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from eddy.functions.columns import window_bounds
 

@@ -153,22 +153,22 @@ def window_custom_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return callbacks.window_aggregate(df, ["sensor_id"], "ts", FIVE_SECONDS, mean)
 
 
+def window_means(rows: pd.DataFrame) -> pd.DataFrame:
+    """Count and mean temperature of each whole window in ``rows``."""
+    stats = rows.groupby(["sensor_id", "window_start", "window_end"], sort=False)["temperature"].agg(["count", "mean"]).reset_index()
+    return stats.rename(columns={"count": "reading_count", "mean": "avg_temperature"})
+
+
 def window_apply(spark: SparkSession, base: str) -> DataFrame:
     """A user function given whole 5 s arrival-time windows of each sensor;
     returns every window's count and mean."""
     df = clean_readings(spark, base, "sensor_id", "temperature")
-    group = ["sensor_id", "window_start", "window_end"]
-
-    def summarize(rows: pd.DataFrame) -> pd.DataFrame:
-        stats = rows.groupby(group, sort=False)["temperature"].agg(["count", "mean"]).reset_index()
-        return stats.rename(columns={"count": "reading_count", "mean": "avg_temperature"})
-
     return callbacks.window_apply(
         df.select("sensor_id", "proc_ts", "temperature"),
         ["sensor_id"],
         "proc_ts",
         FIVE_SECONDS,
-        summarize,
+        window_means,
         "sensor_id string, window_start timestamp, window_end timestamp, reading_count long, avg_temperature double",
     )
 
@@ -207,11 +207,6 @@ def rolling_argmax(spark: SparkSession, base: str) -> DataFrame:
     return hottest_so_far(clean_readings(spark, base, "sensor_id", "ts", "temperature"))
 
 
-def rolling_argmax_by_arrival(spark: SparkSession, base: str) -> DataFrame:
-    """Per reading: the hottest reading of its sensor among those arrived so far."""
-    return hottest_so_far(clean_readings(spark, base, "sensor_id", "temperature"), order=("proc_ts", "seq"))
-
-
 def retract_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Changelog of each sensor's running mean: each new reading withdraws
     the previous mean and adds the new one."""

@@ -128,14 +128,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one event table as a file stream with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base, name))
-
-
 def records(df: DataFrame, key: str = "seq") -> DataFrame:
     """Collapse repeated deliveries: rows equal in ``key`` are one record."""
     return df.dropDuplicates([key])

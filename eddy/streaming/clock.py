@@ -70,7 +70,7 @@ class ClockedLog:
         new = rows
         if number and folder_exists(self.spark, self.records):
             touched = [r.seq_range for r in rows.select("seq_range").distinct().collect()]
-            old = self.spark.read.parquet(self.records).where(F.col("seq_range").isin(touched))
+            old = self.spark.read.schema("seq bigint, seq_range bigint").parquet(self.records).where(F.col("seq_range").isin(touched))
             new = rows.join(old.select("seq"), "seq", "left_anti")
         before = F.lit(self._reached(number - 1)).cast("bigint")
         stamped = with_max_seen(new, self.arrival, self.time, bucket_width=self.bucket, unique_arrival=self.arrival == "seq")

@@ -67,16 +67,16 @@ class WindowCloser:
         return df if below is None else df.where(F.col("batch") < below)
 
     def _carried_max(self, batch_id: int) -> int | None:
-        log = self._log("max", batch_id)
-        if log is None:
-            return None
-        return log.agg(F.max("max_us")).first()[0]
+        before = f"{self.folder}/max/batch={batch_id - 1}"
+        return self.spark.read.parquet(before).first()[0] if folder_exists(self.spark, before) else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ts").isNotNull()).dropDuplicates(["seq"])
         rows = rows.withColumn("_seq_bucket", F.floor(F.col("seq") / SEQ_BUCKET).cast("long"))
-        seen = self._log("seen", batch_id)
-        if seen is not None:
+        if folder_exists(self.spark, f"{self.folder}/seen"):
+            touched = [r[0] for r in rows.select("_seq_bucket").distinct().collect()]
+            seen = self.spark.read.schema("seq bigint, batch bigint, _seq_bucket bigint").parquet(f"{self.folder}/seen")
+            seen = seen.where((F.col("batch") < batch_id) & F.col("_seq_bucket").isin(touched))
             rows = rows.join(seen.select("seq", "_seq_bucket"), on=["_seq_bucket", "seq"], how="left_anti")
         rows = rows.persist()
         carried = self._carried_max(batch_id)
@@ -85,7 +85,7 @@ class WindowCloser:
         with_m = prior_max(rows, self.order, F.unix_micros("ts"), "_prior", bucket, unique_order=unique)
         m = F.col("_prior") if carried is None else F.greatest(F.col("_prior"), F.lit(carried))
         records = with_m.withColumn("_m", m)
-        rows.select("seq", "_seq_bucket").write.mode("overwrite").parquet(f"{self.folder}/seen/batch={batch_id}")
+        rows.select("seq", "_seq_bucket").write.mode("overwrite").partitionBy("_seq_bucket").parquet(f"{self.folder}/seen/batch={batch_id}")
         self.contribute(records).write.mode("overwrite").parquet(f"{self.folder}/partials/batch={batch_id}")
         if self.side is not None:
             self.side(records).write.mode("overwrite").parquet(f"{self.folder}/side/batch={batch_id}")
@@ -103,10 +103,10 @@ class WindowCloser:
         partials = self._log("partials", batch_id + 1)
         if partials is None:
             return
-        close = F.unix_micros("window_end") + F.lit(self.delay)
-        cond = F.lit(True) if high is None else close <= F.lit(high)
+        # Conditions on the column itself let the scan skip parts whose windows are long closed.
+        cond = F.lit(True) if high is None else F.col("window_end") <= F.timestamp_micros(F.lit(high - self.delay))
         if low is not None:
-            cond = cond & (close > F.lit(low))
+            cond = cond & (F.col("window_end") > F.timestamp_micros(F.lit(low - self.delay)))
         closing = partials.where(cond).drop("batch")
         self.finish(closing).write.mode("overwrite").parquet(f"{self.folder}/out/batch={batch_id}")
 

@@ -29,8 +29,8 @@ from eddy.operators import timers
 from eddy.sinks.keyed import BatchLog
 from eddy.streaming.runner import stateful
 
-#: What the machine remembers of a key, as a JSON object of its fields.
-MACHINE = StructType([StructField("fields", StringType())])
+#: What the machine remembers of a key, as a JSON object of its fields, and the time of its last row.
+MACHINE = StructType([StructField("fields", StringType()), StructField("last_us", LongType())])
 
 
 class BufferedMachine(StatefulProcessor):
@@ -38,7 +38,8 @@ class BufferedMachine(StatefulProcessor):
 
     ``fields`` name the columns handed to the machine (the first two must be
     the time in microseconds and a unique ``seq``); ``emit`` maps machine
-    outputs to output rows.
+    outputs to output rows.  With ``forget_us`` a key's state is removed that
+    long after its last row, unless a timer is pending.
     """
 
     def __init__(
@@ -49,11 +50,13 @@ class BufferedMachine(StatefulProcessor):
         columns: list[str],
         pass_seq: bool = True,
         sort_len: int = 2,
+        forget_us: int | None = None,
     ):
         self.machine_factory = machine
         self.fields = fields
         self.pass_seq = pass_seq
         self.sort_len = sort_len
+        self.forget = forget_us
         self.buffer_schema = StructType([StructField(f, t) for f, t in zip(fields, field_types)])
         self.columns = columns
 
@@ -66,21 +69,24 @@ class BufferedMachine(StatefulProcessor):
         m = self.machine_factory()
         self.settings = set(vars(m))
         m.start(key)
+        last = None
         if self.state.exists():
-            vars(m).update(json.loads(self.state.get()[0]))
-        return m
+            fields, last = self.state.get()
+            vars(m).update(json.loads(fields))
+        return m, last
 
     def _release(self, key, watermark_us: int) -> list[tuple]:
         rows = list(self.buffer.get()) if self.buffer.exists() else []
         ready = sorted((r for r in rows if r[0] <= watermark_us), key=lambda r: tuple(r[: self.sort_len]))
         waiting = [r for r in rows if r[0] > watermark_us]
-        m = self._load(key)
+        m, last = self._load(key)
         out: list[tuple] = []
         for r in ready:
             row = tuple(r) if self.pass_seq else (r[0], *tuple(r)[2:])
             out.extend(m.step(key, row))
         out.extend(m.due(key, watermark_us))
-        self.state.update((json.dumps({k: v for k, v in vars(m).items() if k not in self.settings}),))
+        last = max([r[0] for r in ready], default=last)
+        self.state.update((json.dumps({k: v for k, v in vars(m).items() if k not in self.settings}), last))
         self.buffer.clear()
         if waiting:
             self.buffer.put([tuple(r) for r in waiting])
@@ -89,6 +95,11 @@ class BufferedMachine(StatefulProcessor):
         next_times = [min(r[0] for r in waiting)] if waiting else []
         if m.deadline() is not None:
             next_times.append(m.deadline())
+        elif self.forget is not None and last is not None and not waiting:
+            if last + self.forget <= watermark_us:
+                self.state.clear()
+                return out
+            next_times.append(last + self.forget)
         for t in next_times:
             self.handle.registerTimer(-(-t // 1000))
         return out
@@ -142,9 +153,13 @@ def _start_split(out: DataFrame, tables: dict[BatchLog, str], checkpoint: str) -
 
 
 @stateful
-def start_order_timeouts(orders: DataFrame, path: str, checkpoint: str, timeout: str = "5 seconds") -> StreamingQuery:
+def start_order_timeouts(
+    orders: DataFrame, path: str, checkpoint: str, timeout: str = "5 seconds", forget: str = "24 hours"
+) -> StreamingQuery:
     """Streaming order timeouts: payments reported, unpaid creations timed
-    out ``timeout`` after them, records released in event-time order."""
+    out ``timeout`` after them, records released in event-time order.  An
+    order leaves the state store ``forget`` after its last record; were it
+    created again later, it would count as a new one."""
     to = micros(timeout)
     rows = orders.select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type")
     proc = BufferedMachine(
@@ -152,6 +167,7 @@ def start_order_timeouts(orders: DataFrame, path: str, checkpoint: str, timeout:
         ["t_us", "seq", "event_type"],
         [LongType(), LongType(), StringType()],
         ["seq", "order_id", "status", "event_us"],
+        forget_us=micros(forget),
     )
     out = rows.groupBy("order_id").transformWithStateInPandas(
         proc, "seq long, order_id long, status string, event_us long", "append", "EventTime"

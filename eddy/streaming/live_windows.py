@@ -10,7 +10,7 @@ the same one, it goes on with the readings that came since.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from eddy.functions.columns import bucket_of, micros
 from eddy.operators.lateness import MAX_SEEN, classify_windows
+from eddy.plans.sensors import window_means
 from eddy.sinks.keyed import BatchLog
 from eddy.sources.tables import SCHEMAS, not_null
 from eddy.streaming.clock import ClockedLog
@@ -28,9 +29,9 @@ from eddy.streaming.runner import run_until_drained, stateful, table_stream, wor
 FIVE_SECONDS = "5 seconds"
 
 
-def reading_log(spark: SparkSession, folder: str) -> ClockedLog:
-    """Readings with sensor and time in order of arrival."""
-    return ClockedLog(spark, folder, SCHEMAS["sensor_readings"], "proc_ts", "1 second")
+def reading_log(spark: SparkSession, folder: str, time: str = "ts") -> ClockedLog:
+    """Readings in order of arrival; the clock follows ``time``."""
+    return ClockedLog(spark, folder, SCHEMAS["sensor_readings"], "proc_ts", "1 second", time)
 
 
 def _whole(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -214,3 +215,37 @@ def early_firing_count_stream(spark: SparkSession, base: str, folder: str | None
     log.take_all(not_null(table_stream(spark, base, "sensor_readings"), "sensor_id", "ts")).end()
     run_until_drained(start_early_counts(log.stream(), f"{out}/counts", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/counts")
+
+
+# --- whole windows for a user function ---------------------------------------------------
+
+
+def start_window_apply(
+    readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, path: str, checkpoint: str, size: str = FIVE_SECONDS
+) -> StreamingQuery:
+    """Call ``fn`` once with all temperatures of each sensor and window.
+
+    Windows follow the stream's clock and are handed over when it has passed
+    their end.  ``fn`` gets frames of one or more whole windows with the
+    columns sensor_id, window_start, window_end and temperature.
+    """
+    windows = readings.groupBy("sensor_id", F.window("clock", size).alias("w")).agg(F.collect_list("temperature").alias("temperature"))
+    whole = windows.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "temperature")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield fn(batch.explode("temperature", ignore_index=True).astype({"temperature": "float64"}))
+
+    return start_append(whole.mapInPandas(run, schema), path, checkpoint)
+
+
+def window_apply_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Count and mean temperature per sensor and five seconds of the arrival
+    clock, by a user function that sees each window once and whole."""
+    out = folder or work_dir(spark, "window-apply")
+    log = reading_log(spark, f"{out}/readings", "proc_ts")
+    log.take_all(not_null(table_stream(spark, base, "sensor_readings"), "sensor_id", "temperature")).end()
+    schema = "sensor_id string, window_start timestamp, window_end timestamp, reading_count bigint, avg_temperature double"
+    run_until_drained(start_window_apply(log.stream(), window_means, schema, f"{out}/windows", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/windows")

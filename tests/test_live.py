@@ -16,6 +16,7 @@ from eddy.sinks.keyed import BatchLog
 from eddy.sources.tables import SCHEMAS, not_null
 from eddy.streaming import live_keys, live_windows
 from eddy.streaming.clock import ClockedLog
+from eddy.streaming.keyed_timers import start_order_timeouts
 from eddy.streaming.runner import run_until_drained, table_stream
 
 
@@ -183,3 +184,33 @@ def test_stored_summaries_estimate_visitors_of_a_day(spark, sf001, tmp_path):
     for end, estimate in found.items():
         exact = len(set().union(*(users for hour, users in hours.items() if end - 24 < hour <= end)))
         assert abs(estimate - exact) <= 0.03 * exact
+
+
+def test_a_user_function_sees_each_window_once_and_whole(spark, sf001, tmp_path, readings_in_parts):
+    schema = "sensor_id string, window_start timestamp, window_end timestamp, reading_count bigint, avg_temperature double"
+    readings_in_parts(
+        lambda log: run_until_drained(
+            live_windows.start_window_apply(log.stream(), sensors.window_means, schema, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        ),
+        time="proc_ts", needed=["sensor_id", "temperature"],
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(sensors.window_apply(spark, sf001))
+
+
+def test_finished_orders_leave_the_state_store(spark, tmp_path):
+    log = ClockedLog(spark, f"{tmp_path}/log", SCHEMAS["order_events"])
+    start = lambda: start_order_timeouts(log.ordered("1 minute"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", forget="10 minutes")
+
+    def deliver(*events):
+        rows = spark.createDataFrame(events, "seq long, order_id long, event_type string, s long")
+        rows = rows.selectExpr("seq", "order_id", "1L user_id", "event_type", "'tx' tx_id", "timestamp_seconds(s) ts")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/order_events.parquet")
+        log.take_all(table_stream(spark, str(tmp_path), "order_events"))
+        run_until_drained(start())
+        state = spark.read.format("statestore").option("stateVarName", "machine").load(f"{tmp_path}/checkpoint")
+        return {r.key.order_id for r in state.collect()}
+
+    assert deliver((1, 1, "create", 0), (2, 1, "pay", 3), (3, 2, "create", 400)) >= {1}
+    assert deliver((4, 3, "create", 900)) == {2, 3}
+    result = spark.read.parquet(f"{tmp_path}/out")
+    assert sorted((r.order_id, r.status) for r in result.collect()) == [(1, "paid"), (2, "timeout")]
