@@ -3,13 +3,14 @@ the window is open, or again, when late readings correct it.
 
 Both jobs read a log of stamped readings (:mod:`eddy.streaming.clock`), so
 whether a reading counts never depends on the micro-batch that brought it.
-Counts of a sensor's open windows are kept in map state, and event-time
-timers report and remove them.  Each job takes a ``folder``; run again with
+Counts of a sensor's open windows are kept in state, and event-time timers
+report and remove them.  Each job takes a ``folder``; run again with
 the same one, it goes on with the readings that came since.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -152,36 +153,52 @@ def allowed_lateness_stream(spark: SparkSession, base: str, folder: str | None =
 
 class EarlyCounts(StatefulProcessor):
     """Running counts of a key's windows, reported at every tick up to the
-    window's end.  Rows are (end_us, tick_us), the first tick they count for."""
+    window's end.  Rows are (end_us, tick_us), the first tick they count for.
 
-    def __init__(self, size_us: int, every_us: int):
-        self.size, self.every = size_us, every_us
+    The open windows of a key are kept together and have one timer, for the
+    tick that is due next, so a step costs the same however many are due.
+    """
+
+    def __init__(self, every_us: int):
+        self.every = every_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.fresh = handle.getMapState("fresh", "tick_us long", "rows long")
-        self.totals = handle.getMapState("totals", "end_us long", "rows long")
+        # End of each open window -> [next tick, rows so far, {tick: rows that count from it on}], as JSON.
+        self.state = handle.getValueState("windows", "windows string")
+
+    def _load(self) -> dict[str, list]:
+        return json.loads(self.state.get()[0]) if self.state.exists() else {}
+
+    def _keep(self, windows: dict[str, list]) -> None:
+        if windows:
+            self.state.update((json.dumps(windows),))
+            self.handle.registerTimer(min(due for due, *_ in windows.values()) // 1000)
+        else:
+            self.state.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        windows = self._load()
         for (end, tick), n in _whole(rows).groupby(["end_us", "tick_us"]).size().items():
-            before = self.fresh.getValue((int(tick),))[0] if self.fresh.containsKey((int(tick),)) else 0
-            self.fresh.updateValue((int(tick),), (before + int(n),))
-            for due in range(int(tick), int(end) + 1, self.every):
-                self.handle.registerTimer(due // 1000)
+            fresh = windows.setdefault(str(end), [int(tick), 0, {}])[2]
+            fresh[str(tick)] = fresh.get(str(tick), 0) + int(n)
+        self._keep(windows)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        tick = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        end = -(-tick // self.size) * self.size
-        total = self.totals.getValue((end,))[0] if self.totals.containsKey((end,)) else 0
-        if self.fresh.containsKey((tick,)):
-            total += self.fresh.getValue((tick,))[0]
-            self.fresh.removeKey((tick,))
-        if tick < end:
-            self.totals.updateValue((end,), (total,))
-        elif self.totals.containsKey((end,)):
-            self.totals.removeKey((end,))
-        yield pd.DataFrame({"sensor_id": [key[0]], "end_us": [end], "tick_us": [tick], "row_count": [total]})
+        now, windows, out = timerValues.getCurrentWatermarkInMs() * 1000, self._load(), []
+        for end, (tick, total, fresh) in list(windows.items()):
+            while tick <= min(now, int(end)):
+                total += fresh.pop(str(tick), 0)
+                out.append((key[0], int(end), tick, total))
+                tick += self.every
+            if tick > int(end):
+                del windows[end]
+            else:
+                windows[end] = [tick, total, fresh]
+        self._keep(windows)
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "end_us", "tick_us", "row_count"])
 
     def close(self) -> None:
         pass
@@ -198,7 +215,7 @@ def start_early_counts(readings: DataFrame, path: str, checkpoint: str, size: st
     next_tick = F.greatest(bucket_of("ts", every), bucket_of(MAX_SEEN, every)) + 1
     rows = readings.select("sensor_id", ((bucket_of("ts", size) + 1) * micros(size)).alias("end_us"), (next_tick * micros(every)).alias("tick_us"))
     counted = rows.where("tick_us <= end_us").groupBy("sensor_id").transformWithStateInPandas(
-        EarlyCounts(micros(size), micros(every)), "sensor_id string, end_us long, tick_us long, row_count long", "append", "EventTime"
+        EarlyCounts(micros(every)), "sensor_id string, end_us long, tick_us long, row_count long", "append", "EventTime"
     )
     out = counted.select(
         "sensor_id", F.timestamp_micros(F.col("end_us") - micros(size)).alias("window_start"),
