@@ -48,7 +48,8 @@ class ClockedLog:
         """Make a batch visible as a whole: readers find its folder complete
         or not at all."""
         staged = f"{self.folder}/staged/batch={batch}"
-        rows.write.mode("overwrite").partitionBy("seq_range").parquet(staged)
+        # One task writes a whole range, so there is one file for each.
+        rows.repartition("seq_range").write.mode("overwrite").partitionBy("seq_range").parquet(staged)
         path = self.spark._jvm.org.apache.hadoop.fs.Path
         files = path(staged).getFileSystem(self.spark._jsc.hadoopConfiguration())
         files.mkdirs(path(self.records))

@@ -1,13 +1,17 @@
 """Keyed state machines with event-time timers on streams.
 
-Spark hands a stateful function each key's rows per micro-batch in no
-particular order.  :class:`BufferedMachine` keeps a key's rows in list state
+Spark hands a stateful function each group's rows per micro-batch in no
+particular order.  :class:`BufferedMachine` keeps a group's rows in list state
 until the watermark passes them, then feeds them in (time, seq) order to
 the same per-key state machine the batch scans use
-(:mod:`eddy.operators.timers`).  The machine's own deadlines become
+(:mod:`eddy.operators.timers`).  The machines' own deadlines become
 event-time timers, so a key with no new rows still fires; machine state
 survives restarts in the state store.
 
+Calls to the state store cost far more than a step of a machine, so the keys
+are dealt over a fixed number of groups (:func:`in_groups`), and a group is
+loaded and stored as a whole.
+
 The streams come from :class:`eddy.streaming.clock.ClockedLog`, which has
 dropped copies and records that are too late, and whose end makes the last
 timers fire.
@@ -16,35 +20,56 @@ timers fire.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from eddy.functions.columns import micros
 from eddy.operators import timers
 from eddy.sinks.keyed import BatchLog
 from eddy.streaming.runner import stateful
 
-#: What the machine remembers of a key, as a JSON object of its fields, and the time of its last row.
-MACHINE = StructType([StructField("fields", StringType()), StructField("last_us", LongType())])
+#: Groups that share the keys of a stream.
+GROUPS = 1024
+#: What the machines of a group remember, as JSON [[key, fields, time of the last row], ...],
+#: and when the next row, deadline or removal of the group is due.
+MACHINES = "machines string, due_us long"
+
+
+def in_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """The rows grouped for a stateful function that handles many keys at a time."""
+    return df.withColumn("key_group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS))).groupBy("key_group")
+
+
+def set_timer(handle: StatefulProcessorHandle, before_us: int | None, due_us: int | None) -> None:
+    """Move the only timer of a group."""
+    if before_us == due_us:
+        return
+    if before_us is not None:
+        handle.deleteTimer(-(-before_us // 1000))
+    if due_us is not None:
+        handle.registerTimer(-(-due_us // 1000))
 
 
 class BufferedMachine(StatefulProcessor):
     """Release buffered rows in order as the watermark passes them.
 
-    ``fields`` name the columns handed to the machine (the first two must be
-    the time in microseconds and a unique ``seq``); ``emit`` maps machine
-    outputs to output rows.  With ``forget_us`` a key's state is removed that
-    long after its last row, unless a timer is pending.
+    ``keys`` name the columns that tell the machines of a group apart, and
+    ``fields`` those handed to the machine (the first two must be the time in
+    microseconds and a unique ``seq``); ``columns`` are those of its outputs.
+    With ``forget_us`` a key's state is removed that long after its last row,
+    unless a timer is pending; without it, once it equals that of a new key.
     """
 
     def __init__(
         self,
         machine: Callable[[], object],
+        keys: list[str],
         fields: list[str],
         field_types: list,
         columns: list[str],
@@ -53,83 +78,99 @@ class BufferedMachine(StatefulProcessor):
         forget_us: int | None = None,
     ):
         self.machine_factory = machine
+        self.keys = keys
         self.fields = fields
+        self.field_types = field_types
         self.pass_seq = pass_seq
         self.sort_len = sort_len
         self.forget = forget_us
-        self.buffer_schema = StructType([StructField(f, t) for f, t in zip(fields, field_types)])
         self.columns = columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", self.buffer_schema)
-        self.state = handle.getValueState("machine", MACHINE)
+        # Each element holds many rows as JSON [[key, row], ...].
+        self.buffer = handle.getListState("buffer", "rows string")
+        self.state = handle.getValueState("machine", MACHINES)
 
-    def _load(self, key):
+    def _machine(self, key: tuple, fields: dict | None = None):
         m = self.machine_factory()
-        self.settings = set(vars(m))
+        settings = set(vars(m))
         m.start(key)
-        last = None
-        if self.state.exists():
-            fields, last = self.state.get()
-            vars(m).update(json.loads(fields))
-        return m, last
-
-    def _release(self, key, watermark_us: int) -> list[tuple]:
-        rows = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = sorted((r for r in rows if r[0] <= watermark_us), key=lambda r: tuple(r[: self.sort_len]))
-        waiting = [r for r in rows if r[0] > watermark_us]
-        m, last = self._load(key)
-        out: list[tuple] = []
-        for r in ready:
-            row = tuple(r) if self.pass_seq else (r[0], *tuple(r)[2:])
-            out.extend(m.step(key, row))
-        out.extend(m.due(key, watermark_us))
-        last = max([r[0] for r in ready], default=last)
-        self.state.update((json.dumps({k: v for k, v in vars(m).items() if k not in self.settings}), last))
+        fresh = {k: v for k, v in vars(m).items() if k not in settings}
+        vars(m).update(fields or {})
+        return m, fresh
+
+    def _release(self, machines: list, watermark_us: int) -> tuple[list[tuple], list, int | None]:
+        """Outputs up to the watermark, the machines after them and the next due time."""
+        ready, waiting = defaultdict(list), []
+        for (chunk,) in self.buffer.get():
+            for key, row in json.loads(chunk):
+                if row[0] <= watermark_us:
+                    ready[tuple(key)].append(row)
+                else:
+                    waiting.append((key, row))
         self.buffer.clear()
         if waiting:
-            self.buffer.put([tuple(r) for r in waiting])
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        next_times = [min(r[0] for r in waiting)] if waiting else []
-        if m.deadline() is not None:
-            next_times.append(m.deadline())
-        elif self.forget is not None and last is not None and not waiting:
-            if last + self.forget <= watermark_us:
-                self.state.clear()
-                return out
-            next_times.append(last + self.forget)
-        for t in next_times:
-            self.handle.registerTimer(-(-t // 1000))
-        return out
-
-    def _frame(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        if rows:
-            yield pd.DataFrame(rows, columns=self.columns)
-
-    def _typed(self, row: tuple) -> tuple:
-        # Nullable long columns arrive as floats when a batch mixes nulls in.
+            self.buffer.put([(json.dumps(waiting),)])
+        known = {tuple(key): (fields, last) for key, fields, last in machines}
+        still_waiting = {tuple(key) for key, _ in waiting} if self.forget is not None else set()
+        times, out, kept = [row[0] for _, row in waiting], [], []
+        for key in known.keys() | ready.keys():
+            fields, last = known.get(key, (None, None))
+            m, fresh = self._machine(key, fields)
+            for r in sorted(ready.get(key, ()), key=lambda r: r[: self.sort_len]):
+                out.extend(m.step(key, tuple(r) if self.pass_seq else (r[0], *r[2:])))
+                last = r[0]
+            out.extend(m.due(key, watermark_us))
+            fields, deadline = {k: getattr(m, k) for k in fresh}, m.deadline()
+            if deadline is not None:
+                times.append(deadline)
+            elif self.forget is None:
+                if fields == fresh:
+                    continue
+            elif key not in still_waiting:
+                if last + self.forget <= watermark_us:
+                    continue
+                times.append(last + self.forget)
+            kept.append((key, fields, last))
+        return out, kept, min(times, default=None)
+
+    def _advance(self, watermark_us: int, new_us: int | None = None) -> Iterator[pd.DataFrame]:
+        machines, before = self.state.get() if self.state.exists() else ("[]", None)
+        due = min((t for t in (before, new_us) if t is not None), default=None)
         out = []
-        for v, f in zip(row, self.buffer_schema.fields):
-            if v is None or (isinstance(v, float) and v != v):
-                out.append(None)
-            elif isinstance(f.dataType, LongType):
-                out.append(int(v))
-            else:
-                out.append(v)
-        return tuple(out)
+        if due is not None and due <= watermark_us:
+            out, kept, due = self._release(json.loads(machines), watermark_us)
+            machines = json.dumps(kept)
+        set_timer(self.handle, before, due)
+        if due is None and machines == "[]":
+            self.state.clear()
+        else:
+            self.state.update((machines, due))
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+    def _typed(self, column: pd.Series, kind) -> list:
+        # Nullable long columns arrive as floats when a batch mixes nulls in.
+        values = column.tolist()
+        if isinstance(kind, LongType):
+            return [None if v is None or v != v else int(v) for v in values]
+        return [None if v is None or v != v else v for v in values]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = [self._typed(r) for pdf in rows for r in pdf[self.fields].itertuples(index=False, name=None)]
-        if new:
-            self.buffer.appendList(new)
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        yield from self._frame(self._release(key, watermark_us))
+        chunks, first = [], None
+        for pdf in rows:
+            if len(pdf):
+                keys = zip(*[pdf[k].tolist() for k in self.keys])
+                fields = [self._typed(pdf[f], t) for f, t in zip(self.fields, self.field_types)]
+                chunks.append((json.dumps(list(zip(keys, zip(*fields)))),))
+                first = min(fields[0]) if first is None else min(first, *fields[0])
+        if chunks:
+            self.buffer.appendList(chunks)
+            yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000, first)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        yield from self._frame(self._release(key, watermark_us))
+        yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000)
 
     def close(self) -> None:
         pass
@@ -164,6 +205,7 @@ def start_order_timeouts(
     rows = orders.select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type")
     proc = BufferedMachine(
         lambda: timers.OrderTimeout(to),
+        ["order_id"],
         ["t_us", "seq", "event_type"],
         [LongType(), LongType(), StringType()],
         ["seq", "order_id", "status", "event_us"],
@@ -185,6 +227,7 @@ def start_rising_trend(readings: DataFrame, path: str, checkpoint: str, interval
     )
     proc = BufferedMachine(
         lambda: timers.RisingTrend(iv),
+        ["sensor_id"],
         ["t_us", "seq", "temperature"],
         [LongType(), LongType(), DoubleType()],
         ["sensor_id", "alert_us"],
@@ -206,6 +249,7 @@ def start_periodic_counts(readings: DataFrame, path: str, checkpoint: str, every
     )
     proc = BufferedMachine(
         lambda: timers.PeriodicReport(d),
+        ["sensor_id"],
         ["t_us", "seq", "v"],
         [LongType(), LongType(), LongType()],
         ["sensor_id", "report_us", "reading_count", "total"],
@@ -288,6 +332,7 @@ def start_login_alerts(logins: DataFrame, path: str, checkpoint: str, within: st
     )
     proc = BufferedMachine(
         lambda: ConsecutiveFailures(w),
+        ["user_id"],
         ["t_us", "seq", "event_type", "ip"],
         [LongType(), LongType(), StringType(), StringType()],
         ["user_id", "first_seq", "second_seq", "third_seq", "ip1", "ip2", "ip3", "first_us", "last_us"],
@@ -296,7 +341,7 @@ def start_login_alerts(logins: DataFrame, path: str, checkpoint: str, within: st
         "user_id long, first_seq long, second_seq long, third_seq long, ip1 string, ip2 string, ip3 string, "
         "first_us long, last_us long"
     )
-    out = rows.groupBy("user_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    out = in_groups(rows, "user_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
     return _start(out, path, checkpoint)
 
 
@@ -308,12 +353,13 @@ def start_order_pattern(orders: DataFrame, paid: BatchLog, timeouts: BatchLog, c
     rows = orders.select("order_id", F.unix_micros("ts").alias("t_us"), "seq", "event_type", "tx_id")
     proc = BufferedMachine(
         lambda: CreateThenPay(w),
+        ["order_id"],
         ["t_us", "seq", "event_type", "tx_id"],
         [LongType(), LongType(), StringType(), StringType()],
         ["order_id", "status", "create_seq", "pay_seq", "tx_id", "event_us"],
     )
     schema = "order_id long, status string, create_seq long, pay_seq long, tx_id string, event_us long"
-    out = rows.groupBy("order_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    out = in_groups(rows, "order_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
     return _start_split(out, {paid: "status = 'paid'", timeouts: "status = 'timeout'"}, checkpoint)
 
 
@@ -332,6 +378,7 @@ def start_payment_reconcile(
     both = side(pays, 0).unionByName(side(receipts, 1))
     proc = BufferedMachine(
         lambda: timers.Reconcile(to),
+        ["tx_id"],
         ["t_us", "side", "seq"],
         [LongType(), LongType(), LongType()],
         ["tx_id", "status", "event_us", "pay_seq", "receipt_seq"],
@@ -404,6 +451,7 @@ def start_switch_gate(readings: DataFrame, commands: DataFrame, path: str, check
     )
     proc = BufferedMachine(
         Gate,
+        ["sensor_id"],
         ["t_us", "rank", "seq", "temperature", "ts_us", "proc_us"],
         [LongType(), LongType(), LongType(), DoubleType(), LongType(), LongType()],
         ["seq", "sensor_id", "temperature", "ts_us", "proc_us"],

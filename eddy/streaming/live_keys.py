@@ -200,7 +200,8 @@ def start_salted_sums(receipts: DataFrame, table: BatchLog, checkpoint: str, sal
     rows = receipts.select("channel", salt.alias("salt"), F.unix_micros("ts").alias("t_us"), "seq", F.col("amount_cents").alias("v"))
     delay = micros(every)
     partial = BufferedMachine(
-        lambda: timers.PeriodicReport(delay), ["t_us", "seq", "v"], [LongType()] * 3, ["channel", "salt", "report_us", "n", "total"], pass_seq=False
+        lambda: timers.PeriodicReport(delay), ["channel", "salt"], ["t_us", "seq", "v"], [LongType()] * 3,
+        ["channel", "salt", "report_us", "n", "total"], pass_seq=False,
     )
     reports = rows.groupBy("channel", "salt").transformWithStateInPandas(
         partial, "channel string, salt int, report_us long, n long, total long", "append", "EventTime"
