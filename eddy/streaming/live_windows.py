@@ -3,8 +3,8 @@ the window is open, or again, when late readings correct it.
 
 Both jobs read a log of stamped readings (:mod:`eddy.streaming.clock`), so
 whether a reading counts never depends on the micro-batch that brought it.
-Counts of a sensor's open windows are kept in state, and event-time timers
-report and remove them.  Each job takes a ``folder``; run again with
+Counts of open windows are kept in state, and event-time timers report and
+remove them.  Each job takes a ``folder``; run again with
 the same one, it goes on with the readings that came since.
 """
 
@@ -25,6 +25,7 @@ from eddy.sinks.keyed import BatchLog
 from eddy.sources.tables import SCHEMAS, not_null
 from eddy.streaming.clock import ClockedLog
 from eddy.streaming.jobs import start_append
+from eddy.streaming.keyed_timers import in_groups, set_timer
 from eddy.streaming.runner import run_until_drained, stateful, table_stream, work_dir
 
 FIVE_SECONDS = "5 seconds"
@@ -43,10 +44,12 @@ def _whole(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 class CorrectedCounts(StatefulProcessor):
-    """Counts of a key's windows, reported when a window closes and again for
-    each late row, until its time for corrections is over.
+    """Counts of the windows of many sensors, reported when a window closes
+    and again for each late row, until its time for corrections is over.
 
-    Rows are (end_us, on_time), where the other rows are corrections.
+    Rows are (sensor_id, end_us, on_time), where the other rows are
+    corrections.  The open windows of a group are kept together and have one
+    timer, for the one that is due next.
     """
 
     def __init__(self, delay_us: int, lateness_us: int):
@@ -54,44 +57,46 @@ class CorrectedCounts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.windows = handle.getMapState("windows", "end_us long", "row_count long, firings int")
-
-    def _fired(self, key: tuple, firings: list[tuple]) -> Iterator[pd.DataFrame]:
-        if firings:
-            yield pd.DataFrame([(key[0], *f) for f in firings], columns=["sensor_id", "end_us", "firing_no", "row_count"])
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        out = []
-        for end, on_time in _whole(rows).groupby("end_us")["on_time"]:
-            end = int(end)
-            if self.windows.containsKey((end,)):
-                count, firings = self.windows.getValue((end,))
-            else:
-                count, firings = 0, 0
-                self.handle.registerTimer((end + self.delay) // 1000)
-                self.handle.registerTimer((end + self.delay + self.lateness) // 1000)
-            count += int(on_time.sum())
+        # JSON [[sensor, end, rows, firings], ...] and when the first of them is due.
+        self.state = handle.getValueState("windows", "windows string, due_us long")
+
+    def _advance(self, watermark_us: int, new: pd.DataFrame | None = None) -> Iterator[pd.DataFrame]:
+        stored, before = self.state.get() if self.state.exists() else ("[]", None)
+        windows, out = {(sensor, end): (count, firings) for sensor, end, count, firings in json.loads(stored)}, []
+        for sensor, end, on_time, late in () if new is None else zip(*[new[c].tolist() for c in new.columns]):
+            count, firings = windows.get((sensor, end), (0, 0))
+            count += on_time
             # A correction shows that the window has closed.
-            if not on_time.all() and count and not firings:
+            if late and count and not firings:
+                firings = 1
+                out.append((sensor, end, firings, count))
+            out += [(sensor, end, firings + n, count + n) for n in range(1, late + 1)]
+            windows[sensor, end] = (count + late, firings + late)
+        kept, due = [], None
+        for (sensor, end), (count, firings) in windows.items():
+            if not firings and end + self.delay <= watermark_us:
                 firings = 1
-                out.append((end, firings, count))
-            for _ in range(int((~on_time).sum())):
-                count, firings = count + 1, firings + 1
-                out.append((end, firings, count))
-            self.windows.updateValue((end,), (count, firings))
-        yield from self._fired(key, out)
+                out.append((sensor, end, firings, count))
+            next_us = end + self.delay + (self.lateness if firings else 0)
+            if next_us > watermark_us:
+                kept.append((sensor, end, count, firings))
+                due = next_us if due is None else min(due, next_us)
+        set_timer(self.handle, before, due)
+        if kept:
+            self.state.update((json.dumps(kept), due))
+        else:
+            self.state.clear()
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "end_us", "firing_no", "row_count"])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        window = ["sensor_id", "end_us"]
+        parts = [pdf.assign(late=~pdf["on_time"]).groupby(window, as_index=False)[["on_time", "late"]].sum() for pdf in rows]
+        new = pd.concat(parts).groupby(window, as_index=False)[["on_time", "late"]].sum()
+        yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000, new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # A time can close one window and end the corrections of an earlier one.
-        now = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        closing, over = now - self.delay, now - self.delay - self.lateness
-        if self.windows.containsKey((closing,)):
-            count, firings = self.windows.getValue((closing,))
-            if not firings:
-                self.windows.updateValue((closing,), (count, 1))
-                yield from self._fired(key, [(closing, 1, count)])
-        if self.windows.containsKey((over,)):
-            self.windows.removeKey((over,))
+        yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000)
 
     def close(self) -> None:
         pass
@@ -110,7 +115,7 @@ def start_corrected_counts(
     to ``lateness`` later.  Readings must come from a stamped log."""
     rows = _classified(readings, size, delay, lateness).where("status != 'dropped'")
     rows = rows.select("sensor_id", F.unix_micros("window_end").alias("end_us"), (F.col("status") == "on_time").alias("on_time"))
-    fired = rows.groupBy("sensor_id").transformWithStateInPandas(
+    fired = in_groups(rows, "sensor_id", "end_us").transformWithStateInPandas(
         CorrectedCounts(micros(delay), micros(lateness)), "sensor_id string, end_us long, firing_no int, row_count long", "append", "EventTime"
     )
     fired = fired.select(

@@ -36,6 +36,15 @@ def readings(spark):
     return spark.range(KEYS).selectExpr("id seq", "concat('s', id) sensor_id", "1.0D temperature", *at)
 
 
+def test_open_windows_of_many_sensors_share_state(spark, tmp_path):
+    log = log_of(spark, tmp_path, "sensor_readings", readings(spark), "proc_ts", "1 second")
+    table = live_windows.correct_counts(log, str(tmp_path))
+    assert groups_in_state(spark, f"{tmp_path}/checkpoint-counts", "windows") <= keyed_timers.GROUPS
+    log.end()
+    live_windows.correct_counts(log, str(tmp_path))
+    assert table.latest().where("row_count = 1 AND firing_no = 1").count() == KEYS
+
+
 def test_orders_and_payments_share_state(spark, tmp_path):
     orders = spark.range(KEYS).selectExpr("id seq", "id order_id", "1 user_id", "'create' event_type", "concat('t', id) tx_id", "timestamp_millis(id) ts")
     log = log_of(spark, tmp_path, "order_events", orders)
