@@ -233,7 +233,7 @@ def start_rising_trend(readings: DataFrame, path: str, checkpoint: str, interval
         ["sensor_id", "alert_us"],
         pass_seq=False,
     )
-    out = rows.groupBy("sensor_id").transformWithStateInPandas(proc, "sensor_id string, alert_us long", "append", "EventTime")
+    out = in_groups(rows, "sensor_id").transformWithStateInPandas(proc, "sensor_id string, alert_us long", "append", "EventTime")
     return _start(out, path, checkpoint)
 
 

@@ -45,6 +45,16 @@ def test_open_windows_of_many_sensors_share_state(spark, tmp_path):
     assert table.latest().where("row_count = 1 AND firing_no = 1").count() == KEYS
 
 
+@pytest.mark.parametrize("start", [keyed_timers.start_rising_trend])
+def test_sensors_share_state(spark, tmp_path, start):
+    log = log_of(spark, tmp_path, "sensor_readings", readings(spark), "proc_ts", "1 second")
+    streams = [log.ordered("1 minute")]
+    if start is keyed_timers.start_switch_gate:
+        streams.append(log_of(spark, tmp_path / "commands", "switch_commands", spark.sql("SELECT 1 seq, 's1' sensor_id, 5 duration_ms, timestamp_millis(0) ts")).ordered(0))
+    run_until_drained(start(*streams, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert 0 < groups_in_state(spark, f"{tmp_path}/checkpoint", "machine") <= keyed_timers.GROUPS
+
+
 def test_orders_and_payments_share_state(spark, tmp_path):
     orders = spark.range(KEYS).selectExpr("id seq", "id order_id", "1 user_id", "'create' event_type", "concat('t', id) tx_id", "timestamp_millis(id) ts")
     log = log_of(spark, tmp_path, "order_events", orders)
