@@ -255,7 +255,7 @@ def start_periodic_counts(readings: DataFrame, path: str, checkpoint: str, every
         ["sensor_id", "report_us", "reading_count", "total"],
         pass_seq=False,
     )
-    out = rows.groupBy("sensor_id").transformWithStateInPandas(
+    out = in_groups(rows, "sensor_id").transformWithStateInPandas(
         proc, "sensor_id string, report_us long, reading_count long, total long", "append", "EventTime"
     )
     return _start(out, path, checkpoint)
