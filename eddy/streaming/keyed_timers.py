@@ -458,5 +458,5 @@ def start_switch_gate(readings: DataFrame, commands: DataFrame, path: str, check
         sort_len=3,
     )
     schema = "seq long, sensor_id string, temperature double, ts_us long, proc_us long"
-    out = r.unionByName(c).groupBy("sensor_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    out = in_groups(r.unionByName(c), "sensor_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
     return _start(out, path, checkpoint)

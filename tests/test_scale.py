@@ -45,7 +45,7 @@ def test_open_windows_of_many_sensors_share_state(spark, tmp_path):
     assert table.latest().where("row_count = 1 AND firing_no = 1").count() == KEYS
 
 
-@pytest.mark.parametrize("start", [keyed_timers.start_rising_trend, keyed_timers.start_periodic_counts])
+@pytest.mark.parametrize("start", [keyed_timers.start_rising_trend, keyed_timers.start_periodic_counts, keyed_timers.start_switch_gate])
 def test_sensors_share_state(spark, tmp_path, start):
     log = log_of(spark, tmp_path, "sensor_readings", readings(spark), "proc_ts", "1 second")
     streams = [log.ordered("1 minute")]
