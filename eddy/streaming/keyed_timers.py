@@ -385,7 +385,7 @@ def start_payment_reconcile(
         sort_len=3,
     )
     schema = "tx_id string, status string, event_us long, pay_seq long, receipt_seq long"
-    out = both.groupBy("tx_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
+    out = in_groups(both, "tx_id").transformWithStateInPandas(proc, schema, "append", "EventTime")
     return _start_split(out, {matched: "status = 'matched'", unmatched: "status != 'matched'"}, checkpoint)
 
 

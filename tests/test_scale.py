@@ -61,7 +61,7 @@ def test_orders_and_payments_share_state(spark, tmp_path):
     tables = [BatchLog(spark, f"{tmp_path}/{name}", []) for name in ("a", "b", "c", "d")]
     run_until_drained(keyed_timers.start_order_pattern(log.ordered("1 minute"), *tables[:2], f"{tmp_path}/pattern"))
     run_until_drained(keyed_timers.start_payment_reconcile(log.ordered("1 minute"), log.ordered("1 minute"), *tables[2:], f"{tmp_path}/pairs"))
-    for job in ("pattern",):
+    for job in ("pattern", "pairs"):
         assert 0 < groups_in_state(spark, f"{tmp_path}/{job}", "machine") <= keyed_timers.GROUPS
 
 
