@@ -46,11 +46,12 @@ def sliding_counts(
     """Rows per ``key`` and sliding window (``size`` long, one every ``slide``).
 
     Each row lies in ``size / slide`` windows.  Rather than copying every row
-    into each of its windows, rows are first counted per slide-long pane
-    (one shuffle, combined on the map side) and only the pane counts are
-    fanned out to the windows that contain them.  ``distinct`` names a
-    column whose repeated values count once per pane (repeated deliveries
-    share it and fall into the same pane).
+    into each of its windows, rows are first counted per slide-long pane.
+    The panes of a key are then taken in order, each with those that can
+    share a window with it, so every window is made once, ready summed, and
+    only pane counts are shuffled and sorted.  ``distinct`` names a column
+    whose repeated values count once per pane (repeated deliveries share it
+    and fall into the same pane).
 
     Output: key, ``window_start``, ``window_end``, ``item_count``.
     """
@@ -61,14 +62,16 @@ def sliding_counts(
     pane = bucket_of(time, slide_us)
     counted = F.count_distinct(F.col(distinct)) if distinct else F.count(F.lit(1))
     panes = df.where(F.col(time).isNotNull()).groupBy(key, pane.alias("_pane")).agg(counted.alias("_n"))
-    # Pane p (covering [p*slide, (p+1)*slide)) lies in the windows ending at
-    # (p + 1 + i) * slide for i = 0 .. per_window - 1.
-    fanned = panes.select(
-        key,
-        F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end_pane"),
-        "_n",
-    )
-    counts = fanned.groupBy(key, "_end_pane").agg(F.sum("_n").alias("item_count"))
+    # Pane p (covering [p*slide, (p+1)*slide)) is the last one with rows in the windows
+    # that end with pane p or later, but before the key's next pane.
+    by_time = Window.partitionBy(key).orderBy("_pane")
+    near = F.collect_list(F.struct("_pane", "_n")).over(by_time.rangeBetween(1 - per_window, 0))
+    last_end = F.least(F.lead("_pane").over(by_time), F.col("_pane") + per_window)
+    ends = panes.select(key, "_pane", near.alias("_near"), last_end.alias("_last_end"))
+    ends = ends.select(key, "_near", F.explode(F.sequence(F.col("_pane") + 1, "_last_end")).alias("_end_pane"))
+    inside = F.filter("_near", lambda p: p["_pane"] >= F.col("_end_pane") - per_window)
+    total = F.aggregate(inside, F.lit(0).cast("long"), lambda n, p: n + p["_n"])
+    counts = ends.select(key, "_end_pane", total.alias("item_count"))
     return counts.select(
         key,
         F.timestamp_micros(F.col("_end_pane") * F.lit(slide_us) - F.lit(size_us)).alias("window_start"),

@@ -70,3 +70,13 @@ def test_a_range_of_records_is_one_file(spark, tmp_path):
     log_of(spark, tmp_path, "sensor_readings", rows, "proc_ts", "1 second")
     files = Counter(f.parent.name for f in (tmp_path / "log/records").rglob("*.parquet"))
     assert files == {"seq_range=0": 1, "seq_range=1": 1, "seq_range=2": 1}
+
+
+def test_sliding_counts_do_not_regroup_their_windows(spark):
+    rows = [(1, 0), (1, 1), (1, 5), (1, 30), (2, -3), (2, -3)]
+    df = spark.createDataFrame(rows, "k long, s long").select("k", F.timestamp_seconds("s").alias("ts"))
+    got = windows.sliding_counts(df, "k", "ts", "4 seconds", "1 second")
+    wanted = Counter((k, end) for k, s in rows for end in range(s + 1, s + 5))
+    assert {(r.k, r.e): r.item_count for r in got.select("k", F.unix_seconds("window_end").alias("e"), "item_count").collect()} == wanted
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Generate explode")]
