@@ -1,7 +1,8 @@
 -- Records per item in hopping windows of one hour that slide by five
 -- minutes, reported with the window end.  Records are first counted per
--- five-minute pane (repeated deliveries share seq and count once); each
--- pane count is then added to the twelve windows that contain the pane.
+-- five-minute pane (repeated deliveries share seq and count once).  Each pane
+-- then makes the windows in which it is the item's last pane, from the
+-- counts of the panes up to an hour before it.
 WITH panes AS (
   SELECT item_id,
          floor(unix_micros(ts) / 300000000) AS pane,
@@ -9,10 +10,17 @@ WITH panes AS (
   FROM user_behavior
   WHERE ts IS NOT NULL
   GROUP BY item_id, floor(unix_micros(ts) / 300000000)
+),
+near_panes AS (
+  SELECT item_id,
+         pane,
+         collect_list(struct(pane, n)) OVER (PARTITION BY item_id ORDER BY pane
+                                             RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS near,
+         least(lead(pane) OVER (PARTITION BY item_id ORDER BY pane), pane + 12) AS last_end
+  FROM panes
 )
 SELECT item_id,
-       CAST(sum(n) AS BIGINT) AS item_count,
-       timestamp_micros((pane + 1 + i) * 300000000) AS window_end
-FROM panes
-LATERAL VIEW explode(sequence(0, 11)) fanned AS i
-GROUP BY item_id, pane + 1 + i
+       aggregate(filter(near, p -> p.pane >= end_pane - 12), 0L, (total, p) -> total + p.n) AS item_count,
+       timestamp_micros(end_pane * 300000000) AS window_end
+FROM near_panes
+LATERAL VIEW explode(sequence(pane + 1, last_end)) ends AS end_pane
