@@ -24,6 +24,20 @@ def top_n(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
+def in_the_running(df: DataFrame, group: str, count: str, n: int = 3) -> DataFrame:
+    """Drop rows that ``n`` others of their ``group`` exceed in ``count``.
+
+    How often each count occurs is enough to tell, so a ranking of what is
+    left need not sort all rows.  For few groups, such as windows of time:
+    one row for each is sent to every task.
+    """
+    times = df.groupBy(group, count).agg(F.count("*").alias("_times"))
+    above = Window.partitionBy(group).orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    least = times.withColumn("_above", F.coalesce(F.sum("_times").over(above), F.lit(0))).where(F.col("_above") < n)
+    least = least.groupBy(group).agg(F.min(count).alias("_least"))
+    return df.join(F.broadcast(least), group).where(F.col(count) >= F.col("_least")).drop("_least")
+
+
 def leaderboard(
     ranked: DataFrame,
     group: str,

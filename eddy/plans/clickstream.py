@@ -42,7 +42,7 @@ def item_window_counts(events: DataFrame, size: str = HOUR, slide: str = FIVE_MI
 
 def top_items(events: DataFrame, n: int = 3, size: str = HOUR, slide: str = FIVE_MINUTES) -> DataFrame:
     """The ``n`` most counted items per sliding-window end."""
-    counts = item_window_counts(events, size, slide)
+    counts = ranking.in_the_running(item_window_counts(events, size, slide), "window_end", "item_count", n)
     ranked = ranking.top_n(counts, "window_end", "item_id", "item_count", n)
     return ranked.select("window_end", "item_id", "item_count", F.col("rank").cast("int").alias("rank"))
 

@@ -80,3 +80,10 @@ def test_sliding_counts_do_not_regroup_their_windows(spark):
     assert {(r.k, r.e): r.item_count for r in got.select("k", F.unix_seconds("window_end").alias("e"), "item_count").collect()} == wanted
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("Generate explode")]
+
+
+def test_only_rows_that_can_rank_are_sorted(spark):
+    df = spark.createDataFrame([("a", i, c) for i, c in enumerate([9, 7, 7, 7, 1, 1])] + [("b", 1, 2)], "g string, i int, c long")
+    left = ranking.in_the_running(df, "g", "c", 3)
+    assert sorted(r.i for r in left.where("g = 'a'").collect()) == [0, 1, 2, 3]
+    assert rows_of(ranking.top_n(left, "g", "i", "c")) == rows_of(ranking.top_n(df, "g", "i", "c"))
