@@ -85,7 +85,9 @@ class WindowCloser:
         with_m = prior_max(rows, self.order, F.unix_micros("ts"), "_prior", bucket, unique_order=unique)
         m = F.col("_prior") if carried is None else F.greatest(F.col("_prior"), F.lit(carried))
         records = with_m.withColumn("_m", m)
-        rows.select("seq", "_seq_bucket").write.mode("overwrite").partitionBy("_seq_bucket").parquet(f"{self.folder}/seen/batch={batch_id}")
+        # One task writes a whole bucket, so there is one file for each.
+        seen = rows.select("seq", "_seq_bucket").repartition("_seq_bucket")
+        seen.write.mode("overwrite").partitionBy("_seq_bucket").parquet(f"{self.folder}/seen/batch={batch_id}")
         self.contribute(records).write.mode("overwrite").parquet(f"{self.folder}/partials/batch={batch_id}")
         if self.side is not None:
             self.side(records).write.mode("overwrite").parquet(f"{self.folder}/side/batch={batch_id}")
