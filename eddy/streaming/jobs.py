@@ -329,17 +329,16 @@ def hot_items_topn_stream(spark: SparkSession, base: str, folder: str | None = N
     per = size // slide
 
     def contribute(records: DataFrame) -> DataFrame:
+        # A record counts from the first window end that event time had not reached.
         pane = F.floor(F.unix_micros("ts") / slide).cast("long")
-        ends = records.select(
-            "item_id", "_m", F.explode(F.sequence(pane + 1, pane + per)).alias("_end_pane")
-        ).withColumn("_end_us", F.col("_end_pane") * slide)
-        kept = ends.where(F.col("_m").isNull() | (F.col("_m") < F.col("_end_us")))
-        return kept.groupBy("item_id", F.timestamp_micros("_end_us").alias("window_end")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
+        first_end = F.greatest(pane, F.floor(F.col("_m") / slide).cast("long")) + 1
+        panes = records.groupBy("item_id", first_end.alias("_first"), (pane + per).alias("_last")).agg(F.count(F.lit(1)).alias("n"))
+        ends = panes.where("_first <= _last").select("item_id", "n", F.explode(F.sequence("_first", "_last")).alias("_end_pane"))
+        return ends.select("item_id", F.timestamp_micros(F.col("_end_pane") * slide).alias("window_end"), "n")
 
     def finish(partials: DataFrame) -> DataFrame:
         counts = partials.groupBy("item_id", "window_end").agg(F.sum("n").cast("long").alias("item_count"))
+        counts = ranking.in_the_running(counts, "window_end", "item_count", n)
         ranked = ranking.top_n(counts, "window_end", "item_id", "item_count", n)
         return ranked.select("window_end", "item_id", "item_count", F.col("rank").cast("int").alias("rank"))
 
