@@ -35,6 +35,15 @@ def tumbling(
     )
 
 
+def in_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys`` over all shuffle partitions.
+
+    Narrow rows pack so well that Spark would merge them into a few
+    partitions, and fill a task's memory once they are unpacked.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sliding_counts(
     df: DataFrame,
     key: str,
@@ -59,9 +68,16 @@ def sliding_counts(
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     per_window = size_us // slide_us
-    pane = bucket_of(time, slide_us)
-    counted = F.count_distinct(F.col(distinct)) if distinct else F.count(F.lit(1))
-    panes = df.where(F.col(time).isNotNull()).groupBy(key, pane.alias("_pane")).agg(counted.alias("_n"))
+    rows = df.where(F.col(time).isNotNull()).select(key, bucket_of(time, slide_us).alias("_pane"), *([distinct] if distinct else []))
+    if distinct:
+        # Equal values are neighbours in a sorted pane, so its last row knows how many there are.
+        in_pane = Window.partitionBy(key, "_pane").orderBy(F.col(distinct).asc_nulls_first())
+        unknown = F.first(distinct).over(in_pane).isNull().cast("long")
+        rows = in_parts(rows, key, "_pane").withColumn("_n", F.dense_rank().over(in_pane) - unknown)
+        panes = rows.withColumn("_next", F.lead(F.lit(1)).over(in_pane)).where(F.col("_next").isNull()).select(key, "_pane", "_n")
+    else:
+        panes = rows.groupBy(key, "_pane").agg(F.count(F.lit(1)).alias("_n"))
+    panes = in_parts(panes, key)
     # Pane p (covering [p*slide, (p+1)*slide)) is the last one with rows in the windows
     # that end with pane p or later, but before the key's next pane.
     by_time = Window.partitionBy(key).orderBy("_pane")

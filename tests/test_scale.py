@@ -87,3 +87,16 @@ def test_only_rows_that_can_rank_are_sorted(spark):
     left = ranking.in_the_running(df, "g", "c", 3)
     assert sorted(r.i for r in left.where("g = 'a'").collect()) == [0, 1, 2, 3]
     assert rows_of(ranking.top_n(left, "g", "i", "c")) == rows_of(ranking.top_n(df, "g", "i", "c"))
+
+
+def optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_distinct_records_of_a_pane_are_not_kept_in_memory(spark):
+    rows = [(1, 7, 0), (1, 7, 0), (1, 8, 0), (1, 9, 3), (2, None, 1), (2, None, 1), (2, 5, 1)]
+    df = spark.createDataFrame(rows, "k long, seq long, s long").select("k", "seq", F.timestamp_seconds("s").alias("ts"))
+    got = windows.sliding_counts(df, "k", "ts", "2 seconds", "1 second", distinct="seq")
+    wanted = {(1, 1): 2, (1, 2): 2, (1, 4): 1, (1, 5): 1, (2, 2): 1, (2, 3): 1}
+    assert {(r.k, r.e): r.item_count for r in got.select("k", F.unix_seconds("window_end").alias("e"), "item_count").collect()} == wanted
+    assert "Aggregate" not in optimized_plan(got)
