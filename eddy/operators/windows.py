@@ -139,3 +139,31 @@ def early_firing_counts(
         F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast("long").alias("row_count"),
         (F.col("_tick") == F.col("_end")).alias("is_final"),
     )
+
+
+def with_session_start(df: DataFrame, key: str, time: str, gap: str | int, bucket: str, out: str = "session_start") -> DataFrame:
+    """Add the time at which each row's session began.
+
+    A session of a key ends where more than ``gap`` lies between two rows.
+    ``bucket`` names a column of epoch-aligned stretches of ``time``: the rows
+    of one stretch are taken in order, and only the first session of a stretch
+    can go on from an earlier one.  So the stretches are linked by one row for
+    each, and a key with many rows is spread over many tasks.
+    """
+
+    def apart(later: str, earlier: Column) -> Column:
+        return F.coalesce(F.unix_micros(later) - F.unix_micros(earlier) > micros(gap), F.lit(True))
+
+    inside = Window.partitionBy(key, bucket).orderBy(time)
+    df = df.withColumn("_begins", F.when(apart(time, F.lag(time).over(inside)), F.col(time)))
+    df = df.withColumn(out, F.max("_begins").over(inside)).drop("_begins")
+
+    stretches = df.groupBy(key, bucket).agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.max(out).alias("_begun"))
+    by_time = Window.partitionBy(key).orderBy(bucket)
+    stretches = stretches.withColumn("_new", apart("_first", F.lag("_last").over(by_time)))
+    begun = F.when(F.col("_new") | (F.col("_begun") > F.col("_first")), F.col("_begun"))
+    stretches = stretches.withColumn("_begun", begun)
+    stretches = stretches.withColumn("_from", F.max("_begun").over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+    going_on = stretches.where(~F.col("_new")).select(key, bucket, "_first", "_from")
+    df = df.join(going_on, [key, bucket], "left")
+    return df.withColumn(out, F.when(F.col(out) == F.col("_first"), F.col("_from")).otherwise(F.col(out))).drop("_first", "_from")

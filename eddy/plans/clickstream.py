@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.columns import bucket_of, micros, window_bounds
-from eddy.functions.prefix import Running, running_aggregate
+from eddy.functions.columns import bucket_of, window_bounds
 from eddy.operators import joins, ranking, windows
 from eddy.sources.landing import parse_behavior_lines
 from eddy.sources.tables import not_null, read_table, records
@@ -234,13 +233,14 @@ def hot_items_job(spark: SparkSession, base: str, folder: str | None = None, n:
 def user_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
     """Visits of each user, parted where more than ``gap`` lies between two
     records, with what was viewed, carted, marked and bought."""
-    df = records(not_null(behavior(spark, base), "user_id", "ts"))
-    by_user = (["user_id"], ["ts", "seq"], bucket_of("ts", HOUR))
-    df = running_aggregate(df, *by_user, [Running("_before", "max_before", "ts")])
-    starts = F.col("_before").isNull() | (F.unix_micros("ts") - F.unix_micros("_before") > micros(gap))
-    df = running_aggregate(df.withColumn("_starts", starts.cast("long")), *by_user, [Running("_session", "sum", "_starts")])
+    df = not_null(behavior(spark, base).select("seq", "user_id", "item_id", "behavior", "ts"), "user_id", "ts")
+    df = windows.in_parts(df.withColumn("_hour", bucket_of("ts", HOUR)), "user_id", "_hour")
+    # Copies of a record are neighbours in the order that the sessions need anyway.
+    in_order = Window.partitionBy("user_id", "_hour").orderBy("ts", "seq")
+    df = df.withColumn("_before", F.lag("seq").over(in_order)).where(~F.col("seq").eqNullSafe(F.col("_before"))).drop("_before")
+    df = windows.with_session_start(df, "user_id", "ts", gap, "_hour")
     kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
-    return df.groupBy("user_id", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("record_count"),
+    return df.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count("*").alias("record_count"),
         F.countDistinct("item_id").alias("item_count"), *[F.count_if(F.col("behavior") == kind).alias(name) for name, kind in kinds.items()],
-    ).drop("_session")
+    )

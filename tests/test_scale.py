@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 
 from eddy.operators import ranking, windows
+from eddy.plans import clickstream
 from eddy.sinks.keyed import BatchLog
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import keyed_timers, live_windows
@@ -100,3 +101,15 @@ def test_distinct_records_of_a_pane_are_not_kept_in_memory(spark):
     wanted = {(1, 1): 2, (1, 2): 2, (1, 4): 1, (1, 5): 1, (2, 2): 1, (2, 3): 1}
     assert {(r.k, r.e): r.item_count for r in got.select("k", F.unix_seconds("window_end").alias("e"), "item_count").collect()} == wanted
     assert "Aggregate" not in optimized_plan(got)
+
+
+def test_sessions_over_many_hours_move_their_records_once(spark, tmp_path):
+    minutes = [0, 20, 50, 80, 110, 141, 150, 175, 300, 330, 360, 391]
+    rows = [(seq, user, seq % 3, 1, "pv", 60 * m) for user in (1, 2) for seq, m in enumerate(minutes, 100 * user)]
+    df = spark.createDataFrame(rows + rows[:4], "seq long, user_id long, item_id long, category_id long, behavior string, s long")
+    df.select("*", F.timestamp_seconds("s").alias("ts")).drop("s").write.parquet(f"{tmp_path}/user_behavior.parquet")
+    got = clickstream.user_sessions(spark, str(tmp_path))
+    found = got.select("user_id", *[F.unix_seconds(f"session_{at}") / 60 for at in ("start", "end")], "record_count", "views").collect()
+    wanted = [(0, 110, 5), (141, 175, 3), (300, 360, 3), (391, 391, 1)]
+    assert sorted(tuple(r) for r in found) == [(user, start, end, n, n) for user in (1, 2) for start, end, n in wanted]
+    assert optimized_plan(got).count("Join ") == 1
