@@ -170,15 +170,16 @@ def prior_max(
     v = "_value"
     if unique_order:
         per = df.withColumn(v, col_of(value)).withColumn(b, bucket)
+        totals = per.groupBy(b).agg(F.max(v).alias("_total"))
     else:
         per = (
             df.withColumn(b, bucket)
             .groupBy(order, b)
             .agg(F.max(col_of(value)).alias(v))
         )
+        totals = df.groupBy(bucket.alias(b)).agg(F.max(col_of(value)).alias("_total"))
     w_in = Window.partitionBy(b).orderBy(order).rowsBetween(_UNBOUNDED, -1)
     per = per.withColumn("_inside", F.max(v).over(w_in))
-    totals = per.groupBy(b).agg(F.max(v).alias("_total"))
     # One row per non-empty bucket: small, ordered once.
     w_prev = Window.orderBy(b).rowsBetween(_UNBOUNDED, -1)
     carried = totals.select(b, F.max("_total").over(w_prev).alias("_carried"))

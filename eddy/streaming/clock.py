@@ -25,6 +25,10 @@ from eddy.streaming.runner import folder_exists, run_until_drained
 
 #: Records of so many consecutive ``seq`` values share a folder of the log.
 SEQ_RANGE = 1_000_000
+#: If a log begins with more folders than this, they cover several ranges each,
+#: as long as they hold no more than so many records.
+FOLDERS = 24
+FOLDER_ROWS = 1_000_000
 #: Clock of the row that ends a bounded input.
 END = "2200-01-01 00:00:00"
 
@@ -56,31 +60,38 @@ class ClockedLog:
         if not files.rename(path(staged), path(f"{self.records}/batch={batch}")):
             raise OSError(f"could not publish {staged}")
 
-    def _reached(self, batch: int) -> int | None:
-        """Highest event time, in microseconds, up to and including a batch."""
-        if batch < 0:
-            return None
-        return self.spark.read.schema("reached bigint").parquet(f"{self.folder}/reached/batch={batch}").first()[0]
+    def _reached(self, batch: int) -> tuple[int | None, int]:
+        """Highest event time, in microseconds, up to and including a batch,
+        and the ``seq`` values that a folder covers."""
+        reached, width = self.spark.read.schema("reached bigint, width bigint").parquet(f"{self.folder}/reached/batch={batch}").first()
+        return reached, width or SEQ_RANGE
+
+    def _width(self, first: DataFrame) -> int:
+        """``seq`` values for a folder, so that sparse ones don't make many small files."""
+        n, ranges = first.agg(F.count("*"), F.countDistinct(F.floor(F.col("seq") / SEQ_RANGE))).first()
+        return SEQ_RANGE * max(1, min(ranges // FOLDERS, FOLDER_ROWS * ranges // max(n, 1)))
 
     def write(self, batch: DataFrame, number: int) -> None:
         """Stamp the new records of a micro-batch.  A batch that is repeated
         after a failure is left as it was published."""
         if folder_exists(self.spark, f"{self.records}/batch={number}"):
             return
-        rows = batch.where(F.col(self.time).isNotNull()).dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE)).persist()
+        kept = batch.where(F.col(self.time).isNotNull()).dropDuplicates(["seq"]).persist()
+        highest, width = self._reached(number - 1) if number else (None, self._width(kept))
+        rows = kept.withColumn("seq_range", F.floor(F.col("seq") / width))
         new = rows
         if number and folder_exists(self.spark, self.records):
             touched = [r.seq_range for r in rows.select("seq_range").distinct().collect()]
             old = self.spark.read.schema("seq bigint, seq_range bigint").parquet(self.records).where(F.col("seq_range").isin(touched))
             new = rows.join(old.select("seq"), "seq", "left_anti")
-        before = F.lit(self._reached(number - 1)).cast("bigint")
+        before = F.lit(highest).cast("bigint")
         stamped = with_max_seen(new, self.arrival, self.time, bucket_width=self.bucket, unique_arrival=self.arrival == "seq")
         stamped = stamped.withColumn(MAX_SEEN, F.greatest(MAX_SEEN, F.timestamp_micros(before)))
         stamped = stamped.withColumn("clock", F.greatest(MAX_SEEN, self.time))
-        reached = rows.agg(F.greatest(F.max(F.unix_micros(self.time)), before).alias("reached"))
+        reached = rows.agg(F.greatest(F.max(F.unix_micros(self.time)), before).alias("reached"), F.lit(width).cast("bigint").alias("width"))
         reached.write.mode("overwrite").parquet(f"{self.folder}/reached/batch={number}")
         self._publish(stamped.select(*self.schema.names, "seq_range"), number)
-        rows.unpersist()
+        kept.unpersist()
 
     def start(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Take in a stream; run again with the same folder, it resumes."""
@@ -96,7 +107,7 @@ class ClockedLog:
         """Close a bounded input: its clock passes every pending timer."""
         if folder_exists(self.spark, f"{self.records}/batch=-1"):
             return
-        last = self.spark.createDataFrame([(None,) * len(self.schema)], StructType([f.__class__(f.name, f.dataType) for f in self.schema]))
+        last = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         self._publish(last.withColumn("clock", F.to_timestamp(F.lit(END))).withColumn("seq_range", F.lit(-1)), -1)
 
     def _read(self) -> DataFrame:

@@ -47,8 +47,10 @@ class CorrectedCounts(StatefulProcessor):
     """Counts of the windows of many sensors, reported when a window closes
     and again for each late row, until its time for corrections is over.
 
-    Rows are (sensor_id, end_us, on_time), where the other rows are
-    corrections.  The open windows of a group are kept together and have one
+    Rows are (sensor_id, end_us, on_time, clock_us), where the rows not on
+    time are corrections.  The highest clock among a group's new rows tells how
+    far the stream has got, so windows that have closed by then are reported
+    without being stored.  The others of a group are kept together and have one
     timer, for the one that is due next.
     """
 
@@ -60,7 +62,7 @@ class CorrectedCounts(StatefulProcessor):
         # JSON [[sensor, end, rows, firings], ...] and when the first of them is due.
         self.state = handle.getValueState("windows", "windows string, due_us long")
 
-    def _advance(self, watermark_us: int, new: pd.DataFrame | None = None) -> Iterator[pd.DataFrame]:
+    def _advance(self, now_us: int, new: pd.DataFrame | None = None) -> Iterator[pd.DataFrame]:
         stored, before = self.state.get() if self.state.exists() else ("[]", None)
         windows, out = {(sensor, end): (count, firings) for sensor, end, count, firings in json.loads(stored)}, []
         for sensor, end, on_time, late in () if new is None else zip(*[new[c].tolist() for c in new.columns]):
@@ -74,11 +76,11 @@ class CorrectedCounts(StatefulProcessor):
             windows[sensor, end] = (count + late, firings + late)
         kept, due = [], None
         for (sensor, end), (count, firings) in windows.items():
-            if not firings and end + self.delay <= watermark_us:
+            if not firings and end + self.delay <= now_us:
                 firings = 1
                 out.append((sensor, end, firings, count))
             next_us = end + self.delay + (self.lateness if firings else 0)
-            if next_us > watermark_us:
+            if next_us > now_us:
                 kept.append((sensor, end, count, firings))
                 due = next_us if due is None else min(due, next_us)
         set_timer(self.handle, before, due)
@@ -90,10 +92,12 @@ class CorrectedCounts(StatefulProcessor):
             yield pd.DataFrame(out, columns=["sensor_id", "end_us", "firing_no", "row_count"])
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        window = ["sensor_id", "end_us"]
-        parts = [pdf.assign(late=~pdf["on_time"]).groupby(window, as_index=False)[["on_time", "late"]].sum() for pdf in rows]
+        window, parts, now_us = ["sensor_id", "end_us"], [], timerValues.getCurrentWatermarkInMs() * 1000
+        for pdf in rows:
+            parts.append(pdf.assign(late=~pdf["on_time"]).groupby(window, as_index=False)[["on_time", "late"]].sum())
+            now_us = max(now_us, int(pdf["clock_us"].max()))
         new = pd.concat(parts).groupby(window, as_index=False)[["on_time", "late"]].sum()
-        yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000, new)
+        yield from self._advance(now_us, new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self._advance(timerValues.getCurrentWatermarkInMs() * 1000)
@@ -114,7 +118,9 @@ def start_corrected_counts(
     passes the window's end by ``delay``, then for each reading that comes up
     to ``lateness`` later.  Readings must come from a stamped log."""
     rows = _classified(readings, size, delay, lateness).where("status != 'dropped'")
-    rows = rows.select("sensor_id", F.unix_micros("window_end").alias("end_us"), (F.col("status") == "on_time").alias("on_time"))
+    rows = rows.select(
+        "sensor_id", F.unix_micros("window_end").alias("end_us"), (F.col("status") == "on_time").alias("on_time"), F.unix_micros("clock").alias("clock_us")
+    )
     fired = in_groups(rows, "sensor_id", "end_us").transformWithStateInPandas(
         CorrectedCounts(micros(delay), micros(lateness)), "sensor_id string, end_us long, firing_no int, row_count long", "append", "EventTime"
     )

@@ -73,6 +73,30 @@ def test_a_range_of_records_is_one_file(spark, tmp_path):
     assert files == {"seq_range=0": 1, "seq_range=1": 1, "seq_range=2": 1}
 
 
+def test_sparse_records_share_files(spark, tmp_path):
+    rows = readings(spark).where("id < 200").withColumn("seq", F.col("seq") * 1_000_000)
+    log = log_of(spark, tmp_path, "sensor_readings", rows, "proc_ts", "1 second")
+    assert len({f.parent.name for f in (tmp_path / "log/records").rglob("*.parquet")}) <= 32
+    # The next delivery brings some records again.
+    late = spark.read.parquet(f"{tmp_path}/sensor_readings.parquet").where("seq >= 150000000")
+    late.unionByName(late.withColumn("seq", F.col("seq") + 100_000_000)).write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+    log.take_all(table_stream(spark, str(tmp_path), "sensor_readings"))
+    stored = spark.read.parquet(f"{tmp_path}/log/records")
+    assert sorted(r.seq // 1_000_000 for r in stored.select("seq").collect()) == list(range(200)) + list(range(250, 300))
+
+
+def test_closed_windows_are_reported_without_waiting_in_state(spark, tmp_path):
+    at = "timestamp_seconds(5 * id) ts", "timestamp_seconds(5 * id) proc_ts"
+    rows = spark.range(20_000).selectExpr("id seq", "'s' sensor_id", "1.0D temperature", *at)
+    log = log_of(spark, tmp_path, "sensor_readings", rows, "proc_ts", "1 hour")
+    table = live_windows.correct_counts(log, str(tmp_path))
+    # A group can't tell that its last window has closed before its timer is due.
+    assert table.history().where("batch = 0").count() >= 20_000 - 2 * keyed_timers.GROUPS
+    log.end()
+    live_windows.correct_counts(log, str(tmp_path))
+    assert table.history().where("row_count = 1 AND firing_no = 1").select("window_end").distinct().count() == table.history().count() == 20_000
+
+
 def test_sliding_counts_do_not_regroup_their_windows(spark):
     rows = [(1, 0), (1, 1), (1, 5), (1, 30), (2, -3), (2, -3)]
     df = spark.createDataFrame(rows, "k long, s long").select("k", F.timestamp_seconds("s").alias("ts"))
